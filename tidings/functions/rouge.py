@@ -12,7 +12,7 @@ bit-parallel LCS recurrence (one big-integer step per prediction token).
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,25 +87,55 @@ def lcs_length(pred: pd.Series, ref: pd.Series) -> pd.Series:
     return pd.Series([lcs_length_py(a, b) for a, b in zip(pred, ref)], dtype="int64")
 
 
-def rouge_columns(pred_tokens, ref_tokens, counting: str = "clipped") -> dict[str, Column]:
-    """The nine ROUGE statistics of a prediction/reference token pair.
+def _bigrams_sql(t: str) -> str:
+    return (f"CASE WHEN size({t}) < 2 THEN CAST(array() AS array<string>) ELSE "
+            f"transform(slice({t}, 1, size({t}) - 1), (x, i) -> concat(x, ' ', element_at({t}, i + 2))) END")
 
-    Null token arrays count as empty.  Returns ``rouge_{1,2,l}_{p,r,f}``.
+
+def _clipped_overlap_sql(p: str, r: str) -> str:
+    return (f"aggregate(array_intersect({p}, {r}), 0L, (acc, g) -> acc + "
+            f"least(size(filter({p}, x -> x = g)), size(filter({r}, x -> x = g))))")
+
+
+def add_rouge(df: DataFrame, pred_tokens: str, ref_tokens: str, counting: str = "clipped",
+              keep: tuple[str, ...] | None = None) -> DataFrame:
+    """Add ``rouge_{1,2,l}_{p,r,f}`` for two token-array columns of ``df``.
+
+    Null token arrays count as empty.  The statistics are built in stages
+    (n-grams, then overlaps and sizes, then P/R, then F) so each overlap is
+    evaluated once per row: Spark keeps a non-trivial column that later
+    expressions reference several times as its own projection instead of
+    inlining it into each use.  ``keep`` lists the input columns to carry
+    (default: all).  The stages are SQL expressions, which keeps plan
+    construction to a few calls however many statistics there are.
     """
-    empty = F.array().cast("array<string>")
-    p1 = F.coalesce(_col(pred_tokens), empty)
-    r1 = F.coalesce(_col(ref_tokens), empty)
-    p2, r2 = bigrams(p1), bigrams(r1)
-    overlap = clipped_overlap if counting == "clipped" else distinct_overlap
-    out: dict[str, Column] = {}
-    for n, (p, r) in {"1": (p1, r1), "2": (p2, r2)}.items():
-        n_p = F.size(p) if counting == "clipped" else F.size(F.array_distinct(p))
-        n_r = F.size(r) if counting == "clipped" else F.size(F.array_distinct(r))
-        prec, rec, f = prf(overlap(p, r), n_p, n_r)
-        out[f"rouge_{n}_p"], out[f"rouge_{n}_r"], out[f"rouge_{n}_f"] = prec, rec, f
-    prec, rec, f = prf(lcs_length(p1, r1), F.size(p1), F.size(r1))
-    out["rouge_l_p"], out["rouge_l_r"], out["rouge_l_f"] = prec, rec, f
-    return out
+    keep = [f"`{c}`" for c in (df.columns if keep is None else keep)]
+    grams = df.selectExpr(
+        *keep,
+        f"coalesce(`{pred_tokens}`, CAST(array() AS array<string>)) AS _p1",
+        f"coalesce(`{ref_tokens}`, CAST(array() AS array<string>)) AS _r1",
+    ).selectExpr(*keep, "_p1", "_r1", f"{_bigrams_sql('_p1')} AS _p2", f"{_bigrams_sql('_r1')} AS _r2")
+    if counting == "clipped":
+        o1, o2 = _clipped_overlap_sql("_p1", "_r1"), _clipped_overlap_sql("_p2", "_r2")
+        sizes = {c: f"size({c})" for c in ("_p1", "_r1", "_p2", "_r2")}
+    else:
+        o1, o2 = "size(array_intersect(_p1, _r1))", "size(array_intersect(_p2, _r2))"
+        sizes = {c: f"size(array_distinct({c}))" for c in ("_p1", "_r1", "_p2", "_r2")}
+    counted = grams.select(
+        *keep,
+        F.expr(o1).alias("_o1"), F.expr(sizes["_p1"]).alias("_np1"), F.expr(sizes["_r1"]).alias("_nr1"),
+        F.expr(o2).alias("_o2"), F.expr(sizes["_p2"]).alias("_np2"), F.expr(sizes["_r2"]).alias("_nr2"),
+        lcs_length("_p1", "_r1").alias("_ol"), F.expr("size(_p1)").alias("_npl"), F.expr("size(_r1)").alias("_nrl"),
+    )
+    ns = ("1", "2", "l")
+    pr = counted.selectExpr(
+        *keep,
+        *[f"CASE WHEN _np{n} > 0 THEN CAST(_o{n} AS double) / _np{n} ELSE 0.0D END AS rouge_{n}_p" for n in ns],
+        *[f"CASE WHEN _nr{n} > 0 THEN CAST(_o{n} AS double) / _nr{n} ELSE 0.0D END AS rouge_{n}_r" for n in ns],
+    )
+    f1 = ("CASE WHEN rouge_{n}_p + rouge_{n}_r > 0 THEN 2 * rouge_{n}_p * rouge_{n}_r / "
+          "(rouge_{n}_p + rouge_{n}_r) ELSE 0.0D END AS rouge_{n}_f")
+    return pr.selectExpr(*keep, *[c for n in ns for c in (f"rouge_{n}_p", f"rouge_{n}_r", f1.format(n=n))])
 
 
 ROUGE_COLUMNS = [f"rouge_{n}_{s}" for n in ("1", "2", "l") for s in ("p", "r", "f")]

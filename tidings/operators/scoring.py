@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidings.functions.rouge import F_COLUMNS, ROUGE_COLUMNS, rouge_columns
+from tidings.functions.rouge import F_COLUMNS, ROUGE_COLUMNS, add_rouge
 from tidings.functions.text import strip, word_tokens
 from tidings.operators.dedupe import current_articles, dedupe_predictions, reference_titles
 
@@ -27,8 +27,7 @@ def score_pairs(pairs: DataFrame, pred: str = "prediction", ref: str = "referenc
     tok = pairs.withColumn("_pt", word_tokens(F.coalesce(F.col(pred), F.lit("")))).withColumn(
         "_rt", word_tokens(F.coalesce(F.col(ref), F.lit("")))
     )
-    scores = rouge_columns("_pt", "_rt", counting)
-    return tok.select(*pairs.columns, *[scores[c].alias(c) for c in ROUGE_COLUMNS])
+    return add_rouge(tok, "_pt", "_rt", counting, keep=tuple(pairs.columns))
 
 
 def prediction_pairs(corpus: DataFrame, preds: DataFrame) -> DataFrame:
@@ -139,8 +138,7 @@ def lead_baseline_rouge(corpus: DataFrame, lead: int = 16, ref_limit: int = 64)
         F.slice(word_tokens("maintext"), 1, lead).alias("_pt"),
         F.slice(word_tokens("title"), 1, ref_limit).alias("_rt"),
     )
-    scores = rouge_columns("_pt", "_rt")
-    scored = toks.select("source_domain", *[scores[c].alias(c) for c in F_COLUMNS])
+    scored = add_rouge(toks, "_pt", "_rt", keep=("source_domain",))
     return corpus_means(scored, ("source_domain",), F_COLUMNS)
 
 
