@@ -37,16 +37,23 @@ def fit_bigram_model(pairs: DataFrame, title: str = "title") -> DataFrame:
     )
 
 
-def next_token_distribution(model: DataFrame) -> DataFrame:
-    """``prob = n / n(prev)`` and rank by n descending, then token."""
+def next_token_distribution(model: DataFrame, keep_counts: bool = False) -> DataFrame:
+    """``prob = n / n(prev)`` and rank by n descending, then token.
+
+    With ``keep_counts`` the count columns ``n`` and ``n_prev`` stay, so
+    later steps can sum masses exactly in integers.
+    """
     per_prev = Window.partitionBy("prev")
     ordered = per_prev.orderBy(F.col("n").desc(), F.col("token"))
-    return model.select(
+    out = model.select(
         "prev",
         "token",
-        (F.col("n") / F.sum("n").over(per_prev)).alias("prob"),
+        "n",
+        F.sum("n").over(per_prev).alias("n_prev"),
         F.row_number().over(ordered).cast("long").alias("rank"),
-    )
+    ).withColumn("prob", F.col("n") / F.col("n_prev"))
+    cols = ["prev", "token", "prob", "rank"] + (["n", "n_prev"] if keep_counts else [])
+    return out.select(*cols)
 
 
 def top_k_successors(dist: DataFrame, k: int = 5) -> DataFrame:
@@ -60,10 +67,17 @@ def top_k_successors(dist: DataFrame, k: int = 5) -> DataFrame:
 def nucleus_successors(dist: DataFrame, p: float = 0.9) -> DataFrame:
     """Per context, the smallest top set whose mass exceeds ``p``, renormalised.
 
-    A token is kept when the mass ranked before it is at most ``p``.
+    A token is kept when the mass ranked before it is at most ``p``.  When
+    ``dist`` carries counts (``n``, ``n_prev``) the mass is summed exactly
+    in integers and divided once, so the cut at ``p`` does not depend on
+    the order of floating-point additions.
     """
     before = Window.partitionBy("prev").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
-    with_cum = dist.withColumn("cum_before", F.coalesce(F.sum("prob").over(before), F.lit(0.0)))
+    if "n" in dist.columns and "n_prev" in dist.columns:
+        mass = F.coalesce(F.sum("n").over(before), F.lit(0)) / F.col("n_prev")
+    else:
+        mass = F.coalesce(F.sum("prob").over(before), F.lit(0.0))
+    with_cum = dist.withColumn("cum_before", mass)
     kept = with_cum.where(F.col("cum_before") <= p)
     return kept.select(
         "prev", "token", "rank", "cum_before",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidings.operators import dedupe, profiling
 from tidings.sources import tables as tb
+from tidings.plans.sql_fragments import strip_sql, tokens_sql
 
 
 def training_pairs(corpus: DataFrame) -> DataFrame:
@@ -80,3 +81,52 @@ def extract_generated_title(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     generated = F.concat(F.col("maintext"), F.lit("\n" + MARKER), F.col("title"))
     return cur.select("id", extract_title(generated, F.col("maintext")).alias("title_out"))
+
+
+# Reference SQL (DuckDB, tables as views): what each job above returns.
+
+LOAD_TRAINING_PAIRS_SQL = """
+SELECT line_id, id, title, maintext FROM news_articles WHERE title IS NOT NULL AND maintext IS NOT NULL
+"""
+
+UPSERT_CURRENT_ARTICLES_SQL = """
+SELECT id, title, maintext, date_publish, source_domain,
+       min(line_id) OVER w AS first_line_id, line_id AS last_line_id, count(*) OVER w AS n_lines
+FROM news_articles WHERE id IS NOT NULL
+WINDOW w AS (PARTITION BY id)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_id DESC) = 1
+"""
+
+MARKER_COLLISIONS_SQL = """
+SELECT line_id, id, CAST(instr(maintext, 'TL;DR:') AS INTEGER) AS first_pos,
+       CAST((length(maintext) - length(replace(maintext, 'TL;DR:', ''))) / 6 AS INTEGER) AS n_markers
+FROM news_articles WHERE contains(maintext, 'TL;DR:')
+"""
+
+CORPUS_QUALITY_REPORT_SQL = f"""
+WITH f AS (SELECT *, min(line_id) OVER (PARTITION BY id) AS first_line FROM news_articles)
+SELECT source_domain, count(*) AS n_lines, count(*) FILTER (WHERE id IS NULL) AS n_null_id,
+       count(*) FILTER (WHERE title IS NULL OR length({strip_sql('title')}) = 0) AS n_bad_title,
+       count(*) FILTER (WHERE maintext IS NULL OR length({strip_sql('maintext')}) = 0) AS n_bad_maintext,
+       count(*) FILTER (WHERE id IS NOT NULL AND line_id > first_line) AS n_repeat_lines,
+       count(*) FILTER (WHERE contains(maintext, 'TL;DR:')) AS n_marker,
+       count(*) FILTER (WHERE date_publish IS NOT NULL AND ingested_at > date_publish + INTERVAL 2 DAY) AS n_late
+FROM f GROUP BY source_domain
+"""
+
+LENGTH_PROFILE_BY_DOMAIN_SQL = f"""
+WITH l AS (SELECT source_domain, len({tokens_sql('maintext')}) AS b, len({tokens_sql('title')}) AS t
+           FROM news_articles WHERE title IS NOT NULL AND maintext IS NOT NULL)
+SELECT source_domain, count(*) AS n_pairs, count(*) FILTER (WHERE b > 256) AS bodies_over_256,
+       count(*) FILTER (WHERE b > 512) AS bodies_over_512, count(*) FILTER (WHERE t > 64) AS titles_over_64,
+       avg(t) AS mean_title_tokens, max(b) AS max_body_tokens
+FROM l GROUP BY source_domain
+"""
+
+EXACT_DUPLICATE_BODIES_SQL = f"""
+WITH r AS (SELECT line_id, id, {strip_sql('maintext')} AS body FROM news_articles
+           WHERE maintext IS NOT NULL AND length({strip_sql('maintext')}) > 0),
+g AS (SELECT body, min(line_id) AS group_id, count(*) AS n_lines, count(DISTINCT id) AS n_ids
+      FROM r GROUP BY body HAVING count(*) >= 2)
+SELECT r.line_id, r.id, g.group_id, g.n_lines, g.n_ids FROM r JOIN g USING (body)
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidings.operators import dedupe, scoring
 from tidings.sources import tables as tb
+from tidings.plans.sql_fragments import strip_sql
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -110,3 +111,41 @@ def pairwise_run_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_rouge_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: mean ROUGE-L F with a 95% Poisson-bootstrap interval (200 replicates)."""
     return scoring.bootstrap_rouge_interval(scoring.rouge_pair_scores(*_inputs(spark, data_dir)))
+
+
+# Reference SQL (DuckDB, tables as views): what each job above returns.
+
+NORMALIZE_REFERENCE_TITLES_SQL = f"SELECT line_id, {strip_sql('title')} || chr(10) AS norm_title FROM news_articles"
+
+REFERENCE_TITLE_TABLE_SQL = f"""
+SELECT id, {strip_sql('title')} || chr(10) AS title, min(line_id) OVER (PARTITION BY id) AS first_line_id
+FROM news_articles WHERE id IS NOT NULL AND title IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_id DESC) = 1
+"""
+
+DEDUPE_PREDICTIONS_SQL = f"""
+SELECT run_id, id, {strip_sql('title')} || chr(10) AS title,
+       min(pred_id) OVER w AS first_pred_id, count(*) OVER w AS n_lines
+FROM title_predictions WHERE id IS NOT NULL
+WINDOW w AS (PARTITION BY run_id, id)
+QUALIFY row_number() OVER (PARTITION BY run_id, id ORDER BY pred_id DESC) = 1
+"""
+
+ALIGN_PREDICTIONS_SQL = f"""
+WITH refs AS ({REFERENCE_TITLE_TABLE_SQL}), p AS ({DEDUPE_PREDICTIONS_SQL}),
+runs AS (SELECT DISTINCT run_id FROM title_predictions)
+SELECT runs.run_id, refs.id, refs.title AS reference, p.title AS prediction, p.id IS NULL AS missing
+FROM refs, runs LEFT JOIN p ON p.run_id = runs.run_id AND p.id = refs.id
+"""
+
+PREDICTION_COVERAGE_SQL = f"""
+WITH refs AS ({REFERENCE_TITLE_TABLE_SQL}), n AS (SELECT count(*) AS n_refs FROM refs),
+per AS (SELECT run_id, id, count(*) AS c FROM title_predictions GROUP BY ALL)
+SELECT per.run_id, n.n_refs,
+       count(*) FILTER (WHERE per.id IS NOT NULL AND refs.id IS NOT NULL) AS n_predicted,
+       n.n_refs - count(*) FILTER (WHERE per.id IS NOT NULL AND refs.id IS NOT NULL) AS n_missing,
+       count(*) FILTER (WHERE per.id IS NOT NULL AND refs.id IS NULL) AS n_unknown,
+       sum(per.c) - count(*) FILTER (WHERE per.id IS NOT NULL) AS n_repeat_lines,
+       coalesce(sum(per.c) FILTER (WHERE per.id IS NULL), 0) AS n_null_id
+FROM per LEFT JOIN refs USING (id), n GROUP BY per.run_id, n.n_refs
+"""

@@ -101,3 +101,11 @@ def unknown_token_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site: share of body ids the vocabulary cannot encode."""
     voc = vb.Vocabulary.from_table(tb.vocab(spark, data_dir))
     return vb.unknown_token_rate(training_pairs(tb.articles(spark, data_dir)), voc)
+
+
+# Reference SQL (DuckDB, tables as views): what each job above returns.
+TRAINING_TEXT_TEMPLATE_SQL = """
+SELECT line_id, (SELECT piece FROM vocab_tokens WHERE token_id = 3) || maintext || chr(10) || 'TL;DR:'
+       || title || (SELECT piece FROM vocab_tokens WHERE token_id = 1) AS text
+FROM news_articles WHERE title IS NOT NULL AND maintext IS NOT NULL
+"""

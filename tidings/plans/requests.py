@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidings.sources import jsonl
 from tidings.sources import tables as tb
+from tidings.plans.sql_fragments import strip_sql
 
 
 def read_inference_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +17,28 @@ def read_inference_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_inference_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected request lines with the reason."""
     return jsonl.quarantine(tb.inference_lines(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables as views): each line's status, id and maintext.
+
+LINE_STATUS_SQL = f"""
+WITH s AS (SELECT *, {strip_sql('line')} AS t FROM inference_lines),
+c AS (SELECT *, CASE
+        WHEN line IS NULL OR length(t) = 0 THEN 'blank'
+        WHEN NOT json_valid(t) OR json_type(t) <> 'OBJECT' THEN 'malformed'
+        WHEN json_type(t, '$.id') IS NULL OR json_type(t, '$.id') = 'NULL' THEN 'missing_id'
+        WHEN json_type(t, '$.maintext') IS DISTINCT FROM 'VARCHAR' THEN 'missing_maintext'
+        ELSE 'valid' END AS status FROM s)
+SELECT line_id, file_name, line_no, status,
+       CASE WHEN status = 'valid' THEN json_extract_string(t, '$.id') END AS id,
+       CASE WHEN status = 'valid' THEN json_extract_string(t, '$.maintext') END AS maintext
+FROM c
+"""
+
+READ_INFERENCE_LINES_SQL = f"""
+SELECT line_id, file_name, line_no, id, maintext FROM ({LINE_STATUS_SQL}) WHERE status = 'valid'
+"""
+
+QUARANTINE_INFERENCE_LINES_SQL = f"""
+SELECT line_id, file_name, line_no, status AS reason FROM ({LINE_STATUS_SQL}) WHERE status <> 'valid'
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidings.operators import bigram
 from tidings.plans.corpus import training_pairs
 from tidings.sources import tables as tb
+from tidings.plans.sql_fragments import tokens_sql
 
 
 def fit_bigram_title_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +27,8 @@ def top_k_successors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nucleus_successors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nucleus (mass first exceeding 0.9) per context, renormalised."""
-    return bigram.nucleus_successors(next_token_distribution(spark, data_dir), 0.9)
+    dist = bigram.next_token_distribution(fit_bigram_title_model(spark, data_dir), keep_counts=True)
+    return bigram.nucleus_successors(dist, 0.9)
 
 
 def temperature_successors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +40,52 @@ def title_perplexity_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add-one bigram perplexity of gold titles per site."""
     pairs = training_pairs(tb.articles(spark, data_dir))
     return bigram.title_perplexity(pairs, bigram.fit_bigram_model(pairs))
+
+
+# Reference SQL (DuckDB, tables as views): what each job above returns.
+
+FIT_BIGRAM_TITLE_MODEL_SQL = f"""
+WITH s AS (SELECT ['<s>'] || {tokens_sql('title')} || ['</s>'] AS seq FROM news_articles
+           WHERE title IS NOT NULL AND maintext IS NOT NULL),
+p AS (SELECT seq[i] AS prev, seq[i + 1] AS token FROM s, range(1, len(seq)) r(i))
+SELECT prev, token, count(*) AS n FROM p GROUP BY prev, token
+"""
+
+NEXT_TOKEN_DISTRIBUTION_SQL = f"""
+SELECT prev, token, n / sum(n) OVER (PARTITION BY prev) AS prob,
+       row_number() OVER (PARTITION BY prev ORDER BY n DESC, token COLLATE "binary") AS rank
+FROM ({FIT_BIGRAM_TITLE_MODEL_SQL})
+"""
+
+TOP_K_SUCCESSORS_SQL = f"""
+SELECT prev, token, rank, prob / sum(prob) OVER (PARTITION BY prev) AS prob_k
+FROM ({NEXT_TOKEN_DISTRIBUTION_SQL}) WHERE rank <= 5
+"""
+
+NUCLEUS_SUCCESSORS_SQL = f"""
+WITH d AS (SELECT prev, token, n, sum(n) OVER (PARTITION BY prev) AS n_prev, n / sum(n) OVER (PARTITION BY prev) AS prob,
+                  row_number() OVER (PARTITION BY prev ORDER BY n DESC, token COLLATE "binary") AS rank
+           FROM ({FIT_BIGRAM_TITLE_MODEL_SQL})),
+c AS (SELECT *, coalesce(sum(n) OVER (PARTITION BY prev ORDER BY rank
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) / n_prev AS cum_before FROM d)
+SELECT prev, token, rank, cum_before, prob / sum(prob) OVER (PARTITION BY prev) AS prob_p
+FROM c WHERE cum_before <= 0.9
+"""
+
+TEMPERATURE_SUCCESSORS_SQL = f"""
+SELECT prev, token, pow(prob, 1 / 0.7) / sum(pow(prob, 1 / 0.7)) OVER (PARTITION BY prev) AS prob_t
+FROM ({NEXT_TOKEN_DISTRIBUTION_SQL})
+"""
+
+TITLE_PERPLEXITY_BY_DOMAIN_SQL = f"""
+WITH m AS ({FIT_BIGRAM_TITLE_MODEL_SQL}),
+t AS (SELECT prev, sum(n) AS n_prev FROM m GROUP BY prev),
+v AS (SELECT count(DISTINCT token) AS v FROM m),
+s AS (SELECT source_domain, ['<s>'] || {tokens_sql('title')} || ['</s>'] AS seq FROM news_articles
+      WHERE title IS NOT NULL AND maintext IS NOT NULL),
+p AS (SELECT source_domain, seq[i] AS prev, seq[i + 1] AS token FROM s, range(1, len(seq)) r(i)),
+l AS (SELECT p.source_domain, -ln((coalesce(m.n, 0) + 1) / (coalesce(t.n_prev, 0) + v.v)) AS nll
+      FROM p LEFT JOIN m USING (prev, token) LEFT JOIN t USING (prev), v)
+SELECT source_domain, count(*) AS n_tokens, avg(nll) AS mean_nll, exp(avg(nll)) AS perplexity
+FROM l GROUP BY source_domain
+"""
