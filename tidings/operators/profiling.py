@@ -9,12 +9,14 @@ Greenwald-Khanna implementations, whose memory per group is fixed.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidings.functions.text import MARKER, count_occurrences, is_blank, strip, word_tokens
+from tidings.session import work_partitions
 
 
 def corpus_quality_report(corpus: DataFrame, late_after_days: int = 2) -> DataFrame:
@@ -133,23 +135,17 @@ def frequent_title_tokens(pairs: DataFrame, support: float = 0.001) -> DataFrame
     return counts.where(F.col("approx_n") >= total * F.lit(support))
 
 
-def _minhash_band_keys(body: str, shingle: int, bands: int, rows: int, seed: int) -> list[int]:
-    """Band keys of a body's MinHash signature over its distinct shingles."""
-    import numpy as np
-    import xxhash
-
+def _minhash(body: str, shingle: int, bands: int, rows: int, seed: int) -> tuple[list[int], list[int]]:
+    """Band keys of a body's MinHash signature, and its distinct shingle hashes."""
     grams = {body[i : i + shingle] for i in range(len(body) - shingle + 1)}
-    x = np.fromiter((xxhash.xxh64_intdigest(g.encode("utf-8"), seed) for g in grams), dtype=np.uint64)
+    x = np.fromiter((xxhash.xxh64_intdigest(g.encode("utf-8"), seed) for g in grams), dtype=np.uint64, count=len(grams))
     rng = np.random.default_rng(seed)
     salt = rng.integers(0, 2**63, size=bands * rows, dtype=np.uint64)
     mult = rng.integers(0, 2**63, size=bands * rows, dtype=np.uint64) | np.uint64(1)
     with np.errstate(over="ignore"):
         sig = ((x[None, :] ^ salt[:, None]) * mult[:, None]).min(axis=1)
-    keys = []
-    for b in range(bands):
-        band = sig[b * rows : (b + 1) * rows].tobytes()
-        keys.append(xxhash.xxh64_intdigest(band, b) - (1 << 63))
-    return keys
+    keys = [xxhash.xxh64_intdigest(sig[b * rows : (b + 1) * rows].tobytes(), b) - (1 << 63) for b in range(bands)]
+    return keys, x.view(np.int64).tolist()
 
 
 def near_duplicate_articles(
@@ -162,33 +158,34 @@ def near_duplicate_articles(
 ) -> DataFrame:
     """Pairs of current articles whose bodies nearly match (Jaccard of 5-character shingles).
 
-    MinHash signatures (``bands x rows_per_band`` hashes, numpy inside an
-    Arrow UDF) give each article band keys; articles sharing a band key
-    become candidates, and candidates are verified by the exact Jaccard of
-    their shingle-hash sets (built-in array functions), so every returned
-    pair has ``J >= threshold``.  With 10 bands of 4 a pair at J = 0.9 is
-    missed with probability about 2e-5.  Copies of one identical body are
-    collapsed to a single representative first, so a hot body never fans a
-    band bucket out into all pairs of its copies; its copies are listed as
-    pairs of each other (J = 1) once, at the end.
+    One Arrow UDF per body computes its distinct shingle hashes and a MinHash
+    signature (``bands x rows_per_band`` hashes, numpy), cut into band keys.
+    Articles sharing a band key become candidates, and candidates are
+    verified by the exact Jaccard of their shingle-hash sets (built-in array
+    functions), so every returned pair has ``J >= threshold``.  With 10 bands
+    of 4 a pair at J = 0.9 is missed with probability about 2e-5.  Copies of
+    one identical body are collapsed to a single representative first, so a
+    hot body never fans a band bucket out into all pairs of its copies; its
+    copies are listed as pairs of each other (J = 1) once, at the end.
     """
-    @F.pandas_udf(T.ArrayType(T.LongType()))
-    def band_keys(bodies: pd.Series) -> pd.Series:
-        return pd.Series([_minhash_band_keys(b, shingle, bands, rows_per_band, seed) for b in bodies])
+
+    @F.pandas_udf("struct<bands: array<bigint>, sh: array<bigint>>")
+    def signature(bodies: pd.Series) -> pd.DataFrame:
+        out = [_minhash(b, shingle, bands, rows_per_band, seed) for b in bodies]
+        return pd.DataFrame({"bands": [o[0] for o in out], "sh": [o[1] for o in out]})
 
     body = strip("maintext")
     docs = current.where(F.length(body) >= shingle).select("id", body.alias("_b"))
     reps = docs.groupBy(F.xxhash64("_b").alias("_bh"), "_b").agg(F.collect_set("id").alias("_ids"))
     reps = reps.select(F.array_min("_ids").alias("rep"), "_ids", "_b")
-    n_sh = F.length("_b") - shingle + 1
-    shingles = F.array_distinct(
-        F.transform(F.sequence(F.lit(1), n_sh), lambda i: F.xxhash64(F.substring("_b", i, shingle)))
-    )
-    banded = reps.select("rep", F.explode(F.array_distinct(band_keys("_b"))).alias("_band"))
+    signed = reps.repartition(work_partitions(current.sparkSession), "rep").select(
+        "rep", "_ids", signature("_b").alias("_sig"))
+    signed = signed.select("rep", "_ids", F.col("_sig.bands").alias("_bands"), F.col("_sig.sh").alias("_sh"))
+    banded = signed.select("rep", F.explode(F.array_distinct("_bands")).alias("_band"))
     a = banded.select("_band", F.col("rep").alias("rep_a"))
     b = banded.select("_band", F.col("rep").alias("rep_b"))
     cands = a.join(b, "_band").where(F.col("rep_a") < F.col("rep_b")).select("rep_a", "rep_b").distinct()
-    sh = reps.select("rep", shingles.alias("_sh"))
+    sh = signed.select("rep", "_sh")
     verified = (
         cands.join(sh.select(F.col("rep").alias("rep_a"), F.col("_sh").alias("_sa")), "rep_a")
         .join(sh.select(F.col("rep").alias("rep_b"), F.col("_sh").alias("_sb")), "rep_b")
@@ -198,7 +195,7 @@ def near_duplicate_articles(
         )
         .where(F.col("approx_j") >= threshold)
     )
-    ids = reps.select("rep", "_ids")
+    ids = signed.select("rep", "_ids")
     near = (
         verified.join(ids.select(F.col("rep").alias("rep_a"), F.col("_ids").alias("_ia")), "rep_a")
         .join(ids.select(F.col("rep").alias("rep_b"), F.col("_ids").alias("_ib")), "rep_b")

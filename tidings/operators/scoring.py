@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 from tidings.functions.rouge import F_COLUMNS, ROUGE_COLUMNS, add_rouge
 from tidings.functions.text import strip, word_tokens
 from tidings.operators.dedupe import current_articles, dedupe_predictions, reference_titles
+from tidings.session import work_partitions
 
 
 def score_pairs(pairs: DataFrame, pred: str = "prediction", ref: str = "reference", counting: str = "clipped") -> DataFrame:
     """Add the nine ROUGE columns for text columns ``pred`` and ``ref``.
 
-    A null text counts as empty, so its pair scores 0.
+    A null text counts as empty, so its pair scores 0.  Scoring is CPU-bound
+    per row, so the pairs are first spread over ``work_partitions`` tasks
+    (adaptive execution would otherwise fold a small join output into one).
     """
+    pairs = pairs.repartition(work_partitions(pairs.sparkSession))
     tok = pairs.withColumn("_pt", word_tokens(F.coalesce(F.col(pred), F.lit("")))).withColumn(
         "_rt", word_tokens(F.coalesce(F.col(ref), F.lit("")))
     )

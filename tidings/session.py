@@ -17,6 +17,13 @@ RECOMMENDED_CONF = {
 }
 
 
+def work_partitions(spark: SparkSession) -> int:
+    """Partitions for a CPU-bound per-row stage: the larger of the cluster's
+    cores and the configured shuffle partitions (sized for the data)."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(spark.sparkContext.defaultParallelism, shuffle)
+
+
 def build_session(master: str | None = None, app_name: str = "tidings", **conf) -> SparkSession:
     """Create or reuse a session with the recommended settings."""
     builder = SparkSession.builder.appName(app_name)

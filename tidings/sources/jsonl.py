@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions.text import strip
 from tidings.operators.ranking import global_rank
+from tidings.session import work_partitions
 
 LINE_COLUMNS = ["line_id", "file_name", "line_no"]
 
@@ -110,7 +111,7 @@ def write_jsonl(
     written as JSON null; ``ascii_only`` escapes non-ASCII as ``\\uXXXX``.
     """
     keys = [c for c in (partition_col, order) if c]
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or work_partitions(df.sparkSession)
     laid_out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     out = laid_out.select(*([partition_col] if partition_col else []), *columns)
     writer = (
