@@ -278,8 +278,10 @@ def bootstrap_rouge_interval(
     weight = sum((u > F.lit(t)).cast("int") for t in _POISSON1_CDF)
     reps = scored.select("run_id", "id", metric).withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))))
     reps = reps.withColumn("_w", weight)
+    # A replicate that drew no pair (possible for a run with few pairs) has
+    # no mean; try_divide leaves it null and the percentile skips it.
     per_rep = reps.groupBy("run_id", "_b").agg(
-        (F.sum(F.col("_w") * F.col(metric)) / F.sum("_w")).alias("_m")
+        F.try_divide(F.sum(F.col("_w") * F.col(metric)), F.sum("_w")).alias("_m")
     )
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
     interval = per_rep.groupBy("run_id").agg(F.percentile(F.col("_m"), F.array(F.lit(lo), F.lit(hi))).alias("_ci"))
