@@ -73,6 +73,18 @@ def test_near_duplicates_are_real(spark, small_dir):
         j = len(a & b) / len(a | b)
         assert r.id_a < r.id_b and j >= 0.7 and abs(r.approx_j - j) <= 0.1
     found = {(r.id_a, r.id_b) for r in got}
+    assert len(found) == len(got)
+    # Recall against brute force over all pairs: J >= 0.9 needs the smaller
+    # shingle set to be at least 0.9 of the larger, which prunes most pairs.
+    sets = sorted(((i, sh(b)) for i, b in cur.items()), key=lambda t: len(t[1]))
+    high = set()
+    for k, (x, a) in enumerate(sets):
+        for y, b in sets[k + 1:]:
+            if len(a) < 0.9 * len(b):
+                break
+            if len(a & b) >= 0.9 * len(a | b):
+                high.add((min(x, y), max(x, y)))
+    assert len(high & found) >= 0.95 * len(high)
     by_body = collections.defaultdict(list)
     for i, body in cur.items():
         by_body[body].append(i)

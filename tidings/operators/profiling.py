@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.text import MARKER, count_occurrences, is_blank, strip, word_tokens
-from tidings.session import work_partitions
+from tidings.session import ensure_checkpoint_dir, work_partitions
 
 
 def corpus_quality_report(corpus: DataFrame, late_after_days: int = 2) -> DataFrame:
@@ -158,15 +158,24 @@ def near_duplicate_articles(
 ) -> DataFrame:
     """Pairs of current articles whose bodies nearly match (Jaccard of 5-character shingles).
 
-    One Arrow UDF per body computes its distinct shingle hashes and a MinHash
-    signature (``bands x rows_per_band`` hashes, numpy), cut into band keys.
-    Articles sharing a band key become candidates, and candidates are
-    verified by the exact Jaccard of their shingle-hash sets (built-in array
-    functions), so every returned pair has ``J >= threshold``.  With 10 bands
-    of 4 a pair at J = 0.9 is missed with probability about 2e-5.  Copies of
-    one identical body are collapsed to a single representative first, so a
-    hot body never fans a band bucket out into all pairs of its copies; its
-    copies are listed as pairs of each other (J = 1) once, at the end.
+    Identical bodies are collapsed first: a 192-bit fingerprint (xxhash64 and
+    MD5) keys a map-side-combined aggregate that keeps one representative
+    (the smallest id) and one copy of the body, so a body copied a million
+    times ships one row per partition and is signed once.  Members stay rows
+    ``(id, rep)``; no group is ever gathered into an array.
+
+    One Arrow UDF per distinct body computes its distinct shingle hashes and
+    a MinHash signature (``bands x rows_per_band`` hashes, numpy), cut into
+    band keys.  Bodies sharing a band key become candidates, and candidates
+    are verified by the exact Jaccard of their shingle-hash sets (built-in
+    array functions), so every returned pair has ``J >= threshold``.  With 10
+    bands of 4 a pair at J = 0.9 is missed with probability about 2e-5.
+
+    Pairs are then expanded to member ids by joins: across representatives
+    through the verified pairs, and within one representative (identical
+    bodies, J = 1) by a self-join on ``rep``.  Those joins are where a hot
+    body's many copies meet; they are plain sort-merge joins, so adaptive
+    execution splits a skewed key over many tasks instead of one.
     """
 
     @F.pandas_udf("struct<bands: array<bigint>, sh: array<bigint>>")
@@ -176,11 +185,17 @@ def near_duplicate_articles(
 
     body = strip("maintext")
     docs = current.where(F.length(body) >= shingle).select("id", body.alias("_b"))
-    reps = docs.groupBy(F.xxhash64("_b").alias("_bh"), "_b").agg(F.collect_set("id").alias("_ids"))
-    reps = reps.select(F.array_min("_ids").alias("rep"), "_ids", "_b")
+    docs = docs.withColumn("_fp", F.struct(F.xxhash64("_b").alias("h"), F.md5("_b").alias("m")))
+    reps = docs.groupBy("_fp").agg(F.min("id").alias("rep"), F.any_value("_b").alias("_b"))
+    members = docs.select("id", "_fp").join(reps.select("_fp", "rep"), "_fp").select("id", "rep")
+
     signed = reps.repartition(work_partitions(current.sparkSession), "rep").select(
-        "rep", "_ids", signature("_b").alias("_sig"))
-    signed = signed.select("rep", "_ids", F.col("_sig.bands").alias("_bands"), F.col("_sig.sh").alias("_sh"))
+        "rep", signature("_b").alias("_sig"))
+    signed = signed.select("rep", F.col("_sig.bands").alias("_bands"), F.col("_sig.sh").alias("_sh"))
+    # Four branches below read the signatures; a reliable checkpoint in the
+    # shared folder runs the UDF once and survives lost executors.
+    ensure_checkpoint_dir(current.sparkSession)
+    signed = signed.checkpoint()
     banded = signed.select("rep", F.explode(F.array_distinct("_bands")).alias("_band"))
     a = banded.select("_band", F.col("rep").alias("rep_a"))
     b = banded.select("_band", F.col("rep").alias("rep_b"))
@@ -195,15 +210,18 @@ def near_duplicate_articles(
         )
         .where(F.col("approx_j") >= threshold)
     )
-    ids = signed.select("rep", "_ids")
-    near = (
-        verified.join(ids.select(F.col("rep").alias("rep_a"), F.col("_ids").alias("_ia")), "rep_a")
-        .join(ids.select(F.col("rep").alias("rep_b"), F.col("_ids").alias("_ib")), "rep_b")
-        .select(F.explode("_ia").alias("x"), "_ib", "approx_j")
-        .select("x", F.explode("_ib").alias("y"), "approx_j")
+    # Each id has one representative and each representative pair is listed
+    # once, so every id pair below occurs once: no final de-duplication.
+    ma = members.select(F.col("id").alias("x"), F.col("rep").alias("rep_a"))
+    mb = members.select(F.col("id").alias("y"), F.col("rep").alias("rep_b"))
+    near = verified.join(ma, "rep_a").join(mb, "rep_b").select("x", "y", "approx_j")
+    exact = (
+        members.select(F.col("id").alias("x"), "rep")
+        .join(members.select(F.col("id").alias("y"), "rep"), "rep")
+        .where(F.col("x") < F.col("y"))
+        .select("x", "y", F.lit(1.0).alias("approx_j"))
     )
-    exact = reps.where(F.size("_ids") > 1).select(F.explode("_ids").alias("x"), "_ids").select(
-        "x", F.explode("_ids").alias("y"), F.lit(1.0).alias("approx_j")
+    both = near.unionByName(exact)
+    return both.select(
+        F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"), "approx_j"
     )
-    both = near.unionByName(exact).where(F.col("x") < F.col("y"))
-    return both.groupBy(F.col("x").alias("id_a"), F.col("y").alias("id_b")).agg(F.max("approx_j").alias("approx_j"))
