@@ -31,27 +31,48 @@ LINE_COLUMNS = ["line_id", "file_name", "line_no"]
 
 
 def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``status`` ('valid' or the first rejection reason), ``id`` and ``maintext``."""
-    text = strip(F.col(line))
-    v = F.try_parse_json(text)
-    is_object = F.schema_of_variant(v).startswith("OBJECT") & text.startswith("{") & text.endswith("}")
-    raw_id = F.try_variant_get(v, "$.id", "string")
-    mt_type = F.schema_of_variant(F.try_variant_get(v, "$.maintext", "variant"))
-    maintext = F.try_variant_get(v, "$.maintext", "string")
+    """Add ``status`` ('valid' or the first rejection reason), ``id`` and ``maintext``.
+
+    The strip, the parse and the field lookups are staged as separate
+    projections: each is referenced by several rejection tests, and tests
+    inside ``when`` branches are not shared by subexpression elimination,
+    so one projection would strip and parse every line several times.  A
+    line that parses and starts with ``{`` and ends with ``}`` is an object.
+    """
+    cols = lines.columns
+    staged = lines.select("*", strip(F.col(line)).alias("_text"))
+    staged = staged.select("*", F.try_parse_json("_text").alias("_v"))
+    staged = staged.select(
+        "*",
+        F.try_variant_get("_v", "$.id", "string").alias("_id"),
+        F.try_variant_get("_v", "$.maintext", "variant").alias("_mtv"),
+    )
+    staged = staged.select(
+        "*",
+        F.schema_of_variant("_mtv").alias("_mt_type"),
+        F.try_variant_get("_mtv", "$", "string").alias("_mt"),
+    )
+    text = F.col("_text")
+    is_object = text.startswith("{") & text.endswith("}")
     status = (
         F.when(F.col(line).isNull() | (F.length(text) == 0), "blank")
-        .when(v.isNull() | ~is_object, "malformed")
-        .when(raw_id.isNull(), "missing_id")
-        .when(maintext.isNull() | (mt_type != "STRING"), "missing_maintext")
+        .when(F.col("_v").isNull() | ~is_object, "malformed")
+        .when(F.col("_id").isNull(), "missing_id")
+        .when(F.col("_mt").isNull() | (F.col("_mt_type") != "STRING"), "missing_maintext")
         .otherwise("valid")
     )
-    valid = status == "valid"
-    return lines.select(
-        "*",
-        status.alias("status"),
-        F.when(valid, raw_id).alias("id"),
-        F.when(valid, maintext).alias("maintext"),
+    staged = staged.select(*cols, "_id", "_mt", status.alias("status"))
+    valid = F.col("status") == "valid"
+    # A filter on ``status`` would otherwise be pushed below these
+    # projections with the strip and parse inlined into it, once per test.
+    # Columns produced by a one-row generator stay above it, so the
+    # classification runs once per line whatever the caller filters on.
+    out = F.struct(
+        F.col("status").alias("status"),
+        F.when(valid, F.col("_id")).alias("id"),
+        F.when(valid, F.col("_mt")).alias("maintext"),
     )
+    return staged.select(*cols, F.inline(F.array(out)))
 
 
 def read_requests(lines: DataFrame) -> DataFrame:
