@@ -126,7 +126,10 @@ def length_bucket(n: Column) -> Column:
 def rouge_by_title_length(corpus: DataFrame, preds: DataFrame) -> DataFrame:
     """Each run's mean ROUGE F by reference-title length bucket (in tokens)."""
     scored = score_pairs(prediction_pairs(corpus, preds))
-    bucketed = scored.withColumn("bucket", length_bucket(F.size(word_tokens("reference"))))
+    # The length is its own projection: each bucket test reads it, and tests
+    # inside ``when`` branches are not shared by subexpression elimination.
+    sized = scored.withColumn("_ref_len", F.size(word_tokens("reference")))
+    bucketed = sized.withColumn("bucket", length_bucket(F.col("_ref_len"))).drop("_ref_len")
     return corpus_means(bucketed, ("run_id", "bucket"), F_COLUMNS)
 
 
