@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from tidings.functions.text import MARKER, word_tokens
 from tidings.operators.ranking import global_rank
+from tidings.session import spread_for_cpu
 
 PAD_ID, EOS_ID, UNK_ID, BOS_ID = 0, 1, 2, 3
 IGNORE_INDEX = -100
@@ -143,7 +144,7 @@ def ones_like(ids: Column) -> Column:
 
 def encode_titles(corpus: DataFrame, vocab: Vocabulary, max_length: int = 64) -> DataFrame:
     """Title ids with the end id, cut to ``max_length``; mask, full size, truncation flag."""
-    rows = corpus.where(F.col("title").isNotNull()).select(
+    rows = spread_for_cpu(corpus.where(F.col("title").isNotNull())).select(
         "line_id", F.concat(vocab.encode(F.col("title")), F.array(F.lit(EOS_ID))).alias("_full")
     )
     return rows.select(
@@ -157,7 +158,7 @@ def encode_titles(corpus: DataFrame, vocab: Vocabulary, max_length: int = 64) ->
 
 def seq2seq_features(pairs: DataFrame, vocab: Vocabulary, max_source: int = 256, max_target: int = 64) -> DataFrame:
     """Article ids cut to ``max_source`` and title ids (labels) cut to ``max_target``."""
-    enc = pairs.select(
+    enc = spread_for_cpu(pairs).select(
         "line_id",
         F.concat(vocab.encode(F.col("maintext")), F.array(F.lit(EOS_ID))).alias("_src"),
         F.concat(vocab.encode(F.col("title")), F.array(F.lit(EOS_ID))).alias("_tgt"),
@@ -177,7 +178,7 @@ def causal_features(pairs: DataFrame, vocab: Vocabulary, max_length: int = 512,
     """
     text = F.concat(F.col("maintext"), F.lit("\n" + marker), F.col("title"))
     full = F.concat(F.array(F.lit(BOS_ID)), vocab.encode(text), F.array(F.lit(EOS_ID)))
-    enc = pairs.select("line_id", full.alias("_full"))
+    enc = spread_for_cpu(pairs).select("line_id", full.alias("_full"))
     ids = F.slice(F.col("_full"), 1, max_length)
     return enc.select("line_id", ids.alias("input_ids"), ones_like(ids).alias("attention_mask"),
                       (F.size("_full") > max_length).alias("truncated"))
@@ -190,7 +191,7 @@ def detokenize(df: DataFrame, ids: str, vocab: Vocabulary, out: str = "text") ->
 
 def unknown_token_rate(pairs: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Per site: ids of the encoded bodies, unknown ids among them, and their share."""
-    enc = pairs.select("source_domain", vocab.encode(F.col("maintext")).alias("_ids"))
+    enc = spread_for_cpu(pairs).select("source_domain", vocab.encode(F.col("maintext")).alias("_ids"))
     per_row = enc.select(
         "source_domain",
         F.size("_ids").alias("_n"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: UTC timestamps, adaptive execution
 # (partition coalescing and skew-join splitting at runtime) and Arrow for
@@ -24,6 +24,20 @@ def work_partitions(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle)
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores before CPU-bound Python work,
+    but only when it has fewer partitions than cores.
+
+    A scan of one large row group yields a single task however many cores
+    there are; a scan of a large table is already wide, keeps its
+    partitioning and costs no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def build_session(master: str | None = None, app_name: str = "tidings", **conf) -> SparkSession:
     """Create or reuse a session with the recommended settings."""
     builder = SparkSession.builder.appName(app_name)
