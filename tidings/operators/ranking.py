@@ -39,10 +39,11 @@ def hash_bucket(h: Column, bits: int = DEFAULT_BUCKET_BITS) -> Column:
 def linear_bucket(df: DataFrame, col: str, partition_cols: Sequence[str] = (), buckets: int = 1 << DEFAULT_BUCKET_BITS) -> Column:
     """Monotone bucket of an integer column from its minimum and maximum.
 
-    The bounds come from one scalar aggregate over the input.
+    The bounds come from one aggregate over the input (one pass, one row).
     """
-    lo = df.select(F.min(col)).scalar()
-    hi = df.select(F.max(col)).scalar()
+    lo, hi = df.select(F.min(col), F.max(col)).first()
+    if lo is None:
+        return F.lit(0).cast("long")
     width = F.greatest((hi - lo) / F.lit(buckets), F.lit(1.0))
     return F.floor((F.col(col) - lo) / width).cast("long")
 
