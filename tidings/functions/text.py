@@ -78,11 +78,16 @@ def extract_title(generated, maintext, marker: str = MARKER) -> Column:
     from the start, so a marker inside the article wins); without a marker,
     text after the first ``length(maintext)`` code points.  Stripped.
     """
+    return extract_title_after(generated, F.length(_col(maintext)), marker)
+
+
+def extract_title_after(generated, source_length, marker: str = MARKER) -> Column:
+    """:func:`extract_title` given the article's length in code points, not its text."""
     g = _col(generated)
     pos = F.instr(g, marker)
     rest = F.lit(2**31 - 1)
     cut = F.when(pos > 0, g.substr(pos + F.lit(len(marker)), rest)).otherwise(
-        g.substr(F.length(_col(maintext)) + F.lit(1), rest)
+        g.substr(_col(source_length) + F.lit(1), rest)
     )
     return strip(cut)
 
