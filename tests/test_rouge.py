@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tidings.functions.rouge import add_rouge, lcs_length_py
 from tidings.functions.text import word_tokens
 from tidings.operators import scoring
+from tidings.plans import evaluation
 from tidings.sources import tables as tb
 
 PATTERN = regex.compile(r"\p{Han}|[[\p{L}\p{N}]--\p{Han}]+", regex.V1)
@@ -135,3 +136,22 @@ def test_lead_baseline_is_the_lead(spark, tiny_dir):
     for dom, vals in groups.items():
         assert got[dom].n_pairs == len(vals)
         assert got[dom].rouge_l_f == pytest.approx(sum(v[8] for v in vals) / len(vals), abs=1e-9)
+
+
+def test_pairwise_run_wins_matches_brute_force(spark, small_dir):
+    from collections import defaultdict
+
+    scores = defaultdict(dict)
+    for r in evaluation.rouge_pair_scores(spark, small_dir).collect():
+        scores[r.id][r.run_id] = r.rouge_l_f
+    want = defaultdict(lambda: [0, 0, 0, 0])
+    for per_run in scores.values():
+        for a, fa in per_run.items():
+            for b, fb in per_run.items():
+                if a != b:
+                    w = want[(a, b)]
+                    w[0] += 1
+                    w[1 if fa - fb > 1e-12 else 2 if fb - fa > 1e-12 else 3] += 1
+    got = {(r.run_a, r.run_b): [r.n_shared, r.wins, r.losses, r.ties]
+           for r in evaluation.pairwise_run_wins(spark, small_dir).collect()}
+    assert got == dict(want)

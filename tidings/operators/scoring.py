@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidings.functions.rouge import F_COLUMNS, ROUGE_COLUMNS, add_rouge
 from tidings.functions.text import strip, word_tokens
 from tidings.operators.dedupe import current_articles, dedupe_predictions, reference_titles
-from tidings.session import work_partitions
+from tidings.session import ensure_checkpoint_dir, work_partitions
 
 
 def score_pairs(pairs: DataFrame, pred: str = "prediction", ref: str = "reference", counting: str = "clipped") -> DataFrame:
@@ -240,6 +240,10 @@ def pairwise_run_wins(scored: DataFrame, tie_tolerance: float = 1e-12) -> DataFr
     The self-join is on ``id``; each id meets at most one row per run, so
     the work is bounded by (runs per id)² per id, never by the corpus.
     """
+    # Both sides read the scores; a checkpoint in the shared folder scores
+    # each pair once instead of once per side.
+    ensure_checkpoint_dir(scored.sparkSession)
+    scored = scored.select("id", "run_id", "rouge_l_f").checkpoint()
     a = scored.select("id", F.col("run_id").alias("run_a"), F.col("rouge_l_f").alias("fa"))
     b = scored.select("id", F.col("run_id").alias("run_b"), F.col("rouge_l_f").alias("fb"))
     d = F.col("fa") - F.col("fb")
@@ -282,14 +286,21 @@ def bootstrap_rouge_interval(
     reps = scored.select("run_id", "id", metric).withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))))
     reps = reps.withColumn("_w", weight)
     # A replicate that drew no pair (possible for a run with few pairs) has
-    # no mean; try_divide leaves it null and the percentile skips it.
+    # no mean; try_divide leaves it null and the percentile skips it.  Every
+    # replicate group also holds every pair once, so the plain count and mean
+    # come from the same pass and the scored pairs are read only once.
     per_rep = reps.groupBy("run_id", "_b").agg(
-        F.try_divide(F.sum(F.col("_w") * F.col(metric)), F.sum("_w")).alias("_m")
+        F.try_divide(F.sum(F.col("_w") * F.col(metric)), F.sum("_w")).alias("_m"),
+        F.count(F.lit(1)).alias("_n"),
+        F.avg(metric).alias("_mean"),
     )
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
-    interval = per_rep.groupBy("run_id").agg(F.percentile(F.col("_m"), F.array(F.lit(lo), F.lit(hi))).alias("_ci"))
-    point = scored.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_pairs"), F.avg(metric).alias("mean"))
-    return point.join(interval, "run_id").select(
+    per_run = per_rep.groupBy("run_id").agg(
+        F.max("_n").alias("n_pairs"),
+        F.max("_mean").alias("mean"),
+        F.percentile(F.col("_m"), F.array(F.lit(lo), F.lit(hi))).alias("_ci"),
+    )
+    return per_run.select(
         "run_id",
         "n_pairs",
         F.col("mean").alias(f"mean_{metric}"),
