@@ -155,3 +155,17 @@ def test_pairwise_run_wins_matches_brute_force(spark, small_dir):
     got = {(r.run_a, r.run_b): [r.n_shared, r.wins, r.losses, r.ties]
            for r in evaluation.pairwise_run_wins(spark, small_dir).collect()}
     assert got == dict(want)
+
+
+def test_score_report_json_restates_the_means(spark, small_dir):
+    import json
+
+    means = {r.run_id: r for r in evaluation.score_submission(spark, small_dir).collect()}
+    reports = {r.run_id: json.loads(r.report) for r in evaluation.score_submission_report(spark, small_dir).collect()}
+    assert set(reports) == set(means)
+    for run, rep in reports.items():
+        assert list(rep) == ["rouge-1", "rouge-2", "rouge-l"]
+        for n in ("1", "2", "l"):
+            assert list(rep[f"rouge-{n}"]) == ["p", "r", "f"]
+            for s in ("p", "r", "f"):
+                assert rep[f"rouge-{n}"][s] == pytest.approx(getattr(means[run], f"rouge_{n}_{s}"))

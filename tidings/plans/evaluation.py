@@ -51,7 +51,12 @@ def score_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_submission_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scorer's nested JSON report per run (keys rouge-1, rouge-2, rouge-l)."""
+    """The scorer's nested JSON report per run, unscaled.
+
+    One string per run: ``{"rouge-1": {"p", "r", "f"}, "rouge-2": ..., "rouge-l": ...}``
+    with the corpus means of :func:`score_submission`, compact (no indent);
+    compare reports as parsed JSON, not as text.
+    """
     return scoring.submission_report(score_submission(spark, data_dir))
 
 
