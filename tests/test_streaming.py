@@ -4,6 +4,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidings.operators import dedupe, losses
+from tidings.sources import jsonl
 from tidings.sources import tables as tb
 from tidings.streaming import jobs
 
@@ -65,3 +66,43 @@ def test_ingest_stream_each_line_once(spark, small_dir, scratch):
     jobs.ingest_lines_stream(stream, f"{scratch}/out", f"{scratch}/ck")
     got = jobs.current_line_status(spark, f"{scratch}/out").collect()
     assert sorted(r.line_id for r in got) == sorted(r.line_id for r in lines.collect())
+
+
+def test_score_stream_equals_batch(spark, small_dir, scratch):
+    from tidings.operators import scoring
+
+    corpus, preds = tb.articles(spark, small_dir), tb.predictions(spark, small_dir)
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    # later prediction lines first: the latest line must still win
+    slice_into(spark, preds, src, F.col("pred_id").desc(), parts=3)
+    stream = spark.readStream.schema(tb.SCHEMAS["title_predictions"]).option("maxFilesPerTrigger", 1).parquet(src)
+    jobs.score_predictions_stream(stream, dedupe.reference_titles(corpus), f"{scratch}/out", f"{scratch}/ck")
+    got = {r.run_id: r for r in jobs.current_run_scores(spark, f"{scratch}/out").collect()}
+    want = {r.run_id: r for r in scoring.score_submission(corpus, preds).collect()}
+    assert got.keys() == want.keys()
+    for run in want:
+        assert got[run].n_pairs == want[run].n_pairs
+        for c in ("rouge_1_f", "rouge_2_f", "rouge_l_f"):
+            assert abs(getattr(got[run], c) - getattr(want[run], c)) < 1e-9
+
+
+def test_generate_stream_writes_each_valid_line_once(spark, small_dir, scratch):
+    from tidings.operators import generate as gen
+    from tidings.operators.vocab import Vocabulary
+    from tidings.plans import inference
+
+    lines = tb.inference_lines(spark, small_dir)
+    voc = Vocabulary.from_table(tb.vocab(spark, small_dir))
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    slice_into(spark, lines, src, F.col("line_id"), parts=3)
+    stream = spark.readStream.schema(tb.SCHEMAS["inference_lines"]).option("maxFilesPerTrigger", 1).parquet(src)
+    cfg = gen.DecodeConfig("greedy", max_new_tokens=64)
+    jobs.generate_titles_stream(stream, voc, f"{scratch}/out", f"{scratch}/ck", cfg)
+    jobs.generate_titles_stream(stream, voc, f"{scratch}/out", f"{scratch}/ck", cfg)
+    got = [(r.line_id, r.id, r.title) for r in jobs.current_generated_titles(spark, f"{scratch}/out").collect()]
+    want = [(r.line_id, r.id, r.title) for r in
+            inference.seq2seq_titles(jsonl.read_requests(lines), voc, cfg).collect()]
+    assert len(got) == len({g[0] for g in got})
+    assert sorted(got) == sorted(want)
