@@ -23,7 +23,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_BITS = 12  # 4096 buckets
+# 65,536 buckets: at 10^10 rows a bucket's row_number window holds about
+# 150k rows, while the offset table stays a few hundred thousand rows at most.
+DEFAULT_BUCKET_BITS = 16
 
 
 def seeded_hash(seed, *cols) -> Column:
@@ -60,7 +62,9 @@ def global_rank(
 
     ``bucket`` must be non-decreasing in ``order`` within a group.  Also adds
     ``_n``, the group's row count.  Set ``broadcast_offsets=False`` when the
-    number of distinct buckets is not bounded by construction.
+    number of distinct buckets is not bounded by construction (one per file
+    split, say): adaptive execution then broadcasts the offsets only when
+    their measured size is small and joins them by shuffle otherwise.
     """
     parts = list(partition_cols)
     keyed = df.withColumn("_bucket", bucket)

@@ -105,9 +105,11 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mono"),
     )
-    ranked = global_rank(raw, ["_mono"], F.struct("_path", "_block"), rank_col="line_id")
+    # One bucket per file split: the offset tables grow with the input, so
+    # the broadcast is left to adaptive execution's size check.
+    ranked = global_rank(raw, ["_mono"], F.struct("_path", "_block"), rank_col="line_id", broadcast_offsets=False)
     in_file = global_rank(
-        ranked.drop("_n"), ["_mono"], F.col("_block"), ["_path"], rank_col="_line0"
+        ranked.drop("_n"), ["_mono"], F.col("_block"), ["_path"], rank_col="_line0", broadcast_offsets=False
     )
     return in_file.select(
         F.col("line_id").cast("long"), "file_name", (F.col("_line0") + 1).cast("long").alias("line_no"), "line"
@@ -161,7 +163,7 @@ def read_jsonl_ordered(
         F.monotonically_increasing_id().alias("_mono"),
     )
     parts = [partition_col] if partition_col else []
-    ranked = global_rank(raw, ["_mono"], F.struct("_path", "_block"), parts, rank_col="_pos")
+    ranked = global_rank(raw, ["_mono"], F.struct("_path", "_block"), parts, rank_col="_pos", broadcast_offsets=False)
     return ranked.withColumn("line_no", (F.col("_pos") + 1).cast("long")).drop("_path", "_block", "_mono", "_pos", "_n")
 
 
