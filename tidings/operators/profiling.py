@@ -135,13 +135,58 @@ def frequent_title_tokens(pairs: DataFrame, support: float = 0.001) -> DataFrame
     return counts.where(F.col("approx_n") >= total * F.lit(support))
 
 
+# Hash parameters per (seed, size), built once per Python worker.  Plain
+# dictionaries, so the functions below still pickle by value to executors.
+_MULTIPLIERS: dict = {}
+_PERMUTATIONS: dict = {}
+
+
+def _odd_multipliers(seed: int, size: int) -> np.ndarray:
+    key = (seed, size)
+    if key not in _MULTIPLIERS:
+        _MULTIPLIERS[key] = np.random.default_rng(seed).integers(1, 2**63, size=size, dtype=np.uint64) | np.uint64(1)
+    return _MULTIPLIERS[key]
+
+
+def _permutations(seed: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Salts and odd multipliers of ``size`` min-wise hash functions."""
+    key = (seed, size)
+    if key not in _PERMUTATIONS:
+        rng = np.random.default_rng(seed)
+        salt = rng.integers(0, 2**63, size=size, dtype=np.uint64)
+        mult = rng.integers(0, 2**63, size=size, dtype=np.uint64) | np.uint64(1)
+        _PERMUTATIONS[key] = (salt, mult)
+    return _PERMUTATIONS[key]
+
+
+def _shingle_hashes(body: str, shingle: int, seed: int) -> np.ndarray:
+    """Distinct 64-bit hashes of a body's ``shingle``-code-point substrings.
+
+    Vectorised: each window's code points are combined with random odd
+    multipliers (wrapping 64-bit arithmetic) and mixed by the splitmix64
+    finaliser.  Distinct windows collide with probability about 2^-64, so
+    Jaccard over these sets is Jaccard over the shingle sets.
+    """
+    cp = np.frombuffer(body.encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+    n = len(cp) - shingle + 1
+    if n <= 0:
+        return np.empty(0, dtype=np.uint64)
+    mult = _odd_multipliers(seed, shingle)
+    with np.errstate(over="ignore"):
+        z = np.zeros(n, dtype=np.uint64)
+        for j in range(shingle):
+            z += cp[j : j + n] * mult[j]
+        z += np.uint64(0x9E3779B97F4A7C15)
+        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        z ^= z >> np.uint64(31)
+    return np.unique(z)
+
+
 def _minhash(body: str, shingle: int, bands: int, rows: int, seed: int) -> tuple[list[int], list[int]]:
     """Band keys of a body's MinHash signature, and its distinct shingle hashes."""
-    grams = {body[i : i + shingle] for i in range(len(body) - shingle + 1)}
-    x = np.fromiter((xxhash.xxh64_intdigest(g.encode("utf-8"), seed) for g in grams), dtype=np.uint64, count=len(grams))
-    rng = np.random.default_rng(seed)
-    salt = rng.integers(0, 2**63, size=bands * rows, dtype=np.uint64)
-    mult = rng.integers(0, 2**63, size=bands * rows, dtype=np.uint64) | np.uint64(1)
+    x = _shingle_hashes(body, shingle, seed)
+    salt, mult = _permutations(seed, bands * rows)
     with np.errstate(over="ignore"):
         sig = ((x[None, :] ^ salt[:, None]) * mult[:, None]).min(axis=1)
     keys = [xxhash.xxh64_intdigest(sig[b * rows : (b + 1) * rows].tobytes(), b) - (1 << 63) for b in range(bands)]
