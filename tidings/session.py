@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: UTC timestamps, adaptive execution
-# (partition coalescing and skew-join splitting at runtime) and Arrow for
-# the few Python stages.
+# (partition coalescing and skew-join splitting at runtime), Arrow for the
+# few Python stages, and removal of a reliable checkpoint's files once the
+# DataFrame that wrote them is gone.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
