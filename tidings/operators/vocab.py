@@ -222,10 +222,14 @@ def build_word_vocabulary(pairs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_c")
     )
     counts = per_line.groupBy("token").agg(F.sum("_c").alias("n"), F.count(F.lit(1)).alias("n_lines"))
-    # Buckets are the distinct counts (-n sorts first); their number grows
-    # far slower than the token table, but is not fixed, so no broadcast.
+    # A bucket is (-n, the token's first two characters), which is ordered
+    # like (-n, token).  Words seen once are often half the vocabulary; by
+    # count alone they would share one bucket and one row_number task, the
+    # prefix spreads them over thousands.  The bucket count is not fixed, so
+    # the offsets are not forced into a broadcast.
     neg = F.col("n") * -1
-    ranked = global_rank(counts.withColumn("_neg", neg), ["_neg", "token"], F.col("_neg"),
+    bucket = F.struct(neg.alias("n"), F.substring("token", 1, 2).alias("p"))
+    ranked = global_rank(counts.withColumn("_neg", neg), ["_neg", "token"], bucket,
                          rank_col="_r", broadcast_offsets=False)
     return ranked.select("token", F.col("n").cast("long"), F.col("n_lines").cast("long"),
                          (F.col("_r") + 1).cast("long").alias("rank"))

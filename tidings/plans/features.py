@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidings.functions.text import prompt_text, training_text
 from tidings.operators import batching, ranking, vocab as vb
 from tidings.plans.corpus import training_pairs
+from tidings.plans.sql_fragments import tokens_sql
 from tidings.sources import jsonl
 from tidings.sources import tables as tb
 
@@ -109,3 +110,11 @@ SELECT line_id, (SELECT piece FROM vocab_tokens WHERE token_id = 3) || maintext
        || title || (SELECT piece FROM vocab_tokens WHERE token_id = 1) AS text
 FROM news_articles WHERE title IS NOT NULL AND maintext IS NOT NULL
 """
+
+BUILD_WORD_VOCABULARY_SQL = f"""
+WITH t AS (SELECT line_id, unnest(list_concat({tokens_sql('title')}, {tokens_sql('maintext')})) AS token
+           FROM news_articles WHERE title IS NOT NULL AND maintext IS NOT NULL)
+SELECT token, count(*) AS n, count(DISTINCT line_id) AS n_lines,
+       row_number() OVER (ORDER BY count(*) DESC, token) AS rank
+FROM t GROUP BY token
+"""
