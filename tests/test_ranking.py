@@ -2,7 +2,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from tidings.operators import ranking
+from tidings.operators import batching, ranking
 from tidings.plans import features
 
 
@@ -28,6 +28,29 @@ def test_global_rank_equals_row_number(spark):
     assert [r.r for r in ranked.orderBy("r").collect()] == list(range(5000))
 
 
+def test_quantile_buckets_on_clustered_keys(spark):
+    # Keys shaped like monotonically_increasing_id: a partition number in the
+    # high bits, so equal-width buckets would hold one partition each.
+    rows = [(p << 33 | i, "train" if (p + i) % 3 else "test") for p in range(6) for i in range(700)]
+    rows.append((None, "train"))
+    df = spark.createDataFrame(rows, "pair_id long, split string").repartition(4)
+    b = ranking.with_quantile_bucket(df, "pair_id", buckets=64, relative_error=1e-3)
+    got = sorted(((r.pair_id, r._qbucket) for r in b.collect()), key=lambda x: (x[0] is not None, x[0] or 0))
+    assert got[0] == (None, -1)
+    buckets = [q for _, q in got[1:]]
+    assert buckets == sorted(buckets)
+    sizes = {}
+    for q in buckets:
+        sizes[q] = sizes.get(q, 0) + 1
+    assert len(sizes) >= 32 and max(sizes.values()) <= 3 * len(buckets) // 64
+
+    batched = batching.assign_batches(df, 8, key="pair_id", by="split").collect()
+    for split in ("train", "test"):
+        keys = sorted((k for k, s_ in rows if s_ == split), key=lambda k: (k is not None, k or 0))
+        want = {k: i // 8 for i, k in enumerate(keys)}
+        assert {r.pair_id: r.batch_id for r in batched if r.split == split} == want
+
+
 def test_epoch_schedule_laws(spark, small_dir):
     sched = features.epoch_batches_seq2seq(spark, small_dir).collect()
     split = features.train_test_split_corpus(spark, small_dir).collect()
