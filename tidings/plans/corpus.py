@@ -130,3 +130,11 @@ g AS (SELECT body, min(line_id) AS group_id, count(*) AS n_lines, count(DISTINCT
       FROM r GROUP BY body HAVING count(*) >= 2)
 SELECT r.line_id, r.id, g.group_id, g.n_lines, g.n_ids FROM r JOIN g USING (body)
 """
+
+EXTRACT_GENERATED_TITLE_SQL = f"""
+WITH cur AS (SELECT id, title, maintext FROM news_articles WHERE id IS NOT NULL
+             QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_id DESC) = 1),
+g AS (SELECT id, maintext || chr(10) || 'TL;DR:' || title AS g FROM cur
+      WHERE title IS NOT NULL AND maintext IS NOT NULL)
+SELECT id, {strip_sql("substring(g, strpos(g, 'TL;DR:') + 6)")} AS title_out FROM g
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidings.functions.text import prompt_text, training_text
 from tidings.operators import batching, ranking, vocab as vb
 from tidings.plans.corpus import training_pairs
+from tidings.plans.requests import READ_INFERENCE_LINES_SQL
 from tidings.plans.sql_fragments import tokens_sql
 from tidings.sources import jsonl
 from tidings.sources import tables as tb
@@ -118,3 +119,8 @@ SELECT token, count(*) AS n, count(DISTINCT line_id) AS n_lines,
        row_number() OVER (ORDER BY count(*) DESC, token) AS rank
 FROM t GROUP BY token
 """
+
+INFERENCE_PROMPT_TEXT_SQL = f"""
+SELECT line_id, id, (SELECT piece FROM vocab_tokens WHERE token_id = 3) || maintext || chr(10) || 'TL;DR:' AS prompt
+FROM ({READ_INFERENCE_LINES_SQL})
+"""
