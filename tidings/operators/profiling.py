@@ -82,20 +82,22 @@ def length_profile(pairs: DataFrame, by: str = "source_domain") -> DataFrame:
 def exact_duplicate_bodies(corpus: DataFrame) -> DataFrame:
     """Lines whose stripped bodies are identical, grouped.
 
-    Bodies are grouped by a 128-bit fingerprint (two independent 64-bit
-    hashes) and the full text: the text stays in the key, so the grouping is
-    exact, while the fingerprint spreads a very common body's group over the
-    shuffle like any other key.
+    Bodies are grouped by their SHA-256 digest (32 bytes), not by their
+    text: the bodies are most of the corpus's bytes, and keyed on the text
+    they would cross the shuffle twice (the grouping and the join back to
+    the lines).  Two different bodies share a digest with a probability
+    below 1e-50 at 10^12 lines, far below any hardware error rate.  A body
+    copied a third of the corpus over is one key: the counts are combined
+    map-side, and adaptive execution splits its side of the join.
     """
-    rows = corpus.where(~is_blank("maintext")).select("line_id", "id", strip("maintext").alias("_body"))
-    key = [F.xxhash64("_body").alias("_h1"), F.hash("_body").alias("_h2"), "_body"]
-    groups = rows.groupBy(*key).agg(
+    rows = corpus.where(~is_blank("maintext")).select(
+        "line_id", "id", F.unhex(F.sha2(strip("maintext"), 256)).alias("_digest"))
+    groups = rows.groupBy("_digest").agg(
         F.min("line_id").alias("group_id"),
         F.count(F.lit(1)).alias("n_lines"),
         F.countDistinct("id").alias("n_ids"),
     ).where(F.col("n_lines") >= 2)
-    keyed = rows.select("line_id", "id", *key)
-    return keyed.join(groups, ["_h1", "_h2", "_body"]).select("line_id", "id", "group_id", "n_lines", "n_ids")
+    return rows.join(groups, "_digest").select("line_id", "id", "group_id", "n_lines", "n_ids")
 
 
 def approx_distinct_tokens(corpus: DataFrame, by: str = "source_domain", rsd: float = 0.01) -> DataFrame:
