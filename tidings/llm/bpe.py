@@ -8,8 +8,8 @@ with logarithmic cost, until no pair can be merged.  Words of similar length
 are merged together as rows of one array, so the tree's steps are array
 operations, and frequent words are looked up instead of merged again.
 
-The vocabulary is read once on Spark's driver and broadcast; its size is that
-of the tokenizer file, whatever the corpus.
+The vocabulary is read once on Spark's driver and sent along with the tasks; its
+size is that of the tokenizer file, whatever the corpus.
 """
 
 from __future__ import annotations
@@ -204,33 +204,33 @@ def encode_documents(df: DataFrame, tokenizer: str | None = None, text: str = "t
     """Add the token ids of ``text`` as an array column ``ids`` (replacing one of that name).
 
     Null and empty texts have no ids; texts are never cut."""
-    codec = df.sparkSession.sparkContext.broadcast(Codec(tokenizer_file(tokenizer)))
+    codec = Codec(tokenizer_file(tokenizer))
 
     def make(texts: pa.Array):
-        return [np.frombuffer(x, "<i4") for x in codec.value.encode(map(pa.StringScalar.as_py, texts))]
+        return [np.frombuffer(x, "<i4") for x in codec.encode(map(pa.StringScalar.as_py, texts))]
 
     return _with_column(df, ids, T.ArrayType(T.IntegerType()), pa.list_(pa.int32()), make, text)
 
 
 def decode_documents(df: DataFrame, tokenizer: str | None = None, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """Add the text of the token ids in ``ids`` as column ``text``; null ids give an empty text."""
-    codec = df.sparkSession.sparkContext.broadcast(Codec(tokenizer_file(tokenizer)))
+    codec = Codec(tokenizer_file(tokenizer))
 
     def make(rows: pa.Array):
-        return [codec.value.decode(np.array(x.as_py() or [], "<u4").tobytes()) for x in rows]
+        return [codec.decode(np.array(x.as_py() or [], "<u4").tobytes()) for x in rows]
 
     return _with_column(df, text, T.StringType(), pa.string(), make, ids)
 
 
 def token_digests(df: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every text of ``(doc_id, text)`` and return counts and SHA-256 digests."""
-    codec = df.sparkSession.sparkContext.broadcast(Codec(tokenizer_file(tokenizer)))
+    codec = Codec(tokenizer_file(tokenizer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for ids in codec.value.encode(batch["text"].to_pylist()):
-                text = codec.value.decode(ids).encode()
+            for ids in codec.encode(batch["text"].to_pylist()):
+                text = codec.decode(ids).encode()
                 rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(text).hexdigest()))
             count, of_ids, of_text = zip(*rows, strict=True) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(

@@ -5,7 +5,7 @@ Three machines work one after another:
 * the lexicon, an Aho-Corasick automaton over word beginnings, finds insults
   and threats in a text;
 * the tagger turns the words of a clause that holds one into the symbols of
-  the grammar: insult, threat, target, negation, report, other;
+  the grammar: insult, suspect, threat, target, negation, report, other;
 * the clause machine reads those symbols and ends in the clause's kind, such
   as an insult aimed at someone, a negated one, or one that is only reported.
 
@@ -63,12 +63,14 @@ dit disait appelé écrit affirme
 dijo dice llamó escribió afirma
 """.split()
 
-KINDS = ("insult", "aimed insult", "threat", "aimed threat", "negated", "reported")
+KINDS = ("suspect", "insult", "aimed insult", "threat", "aimed threat", "negated", "reported")
 #: Weights before any labels are seen: bias first, then one for each kind.
-PRIOR = (-3.0, 4.0, 5.0, 3.0, 5.0, 0.5, 1.0)
+PRIOR = (-3.0, 1.0, 4.0, 5.0, 3.0, 5.0, 0.5, 1.0)
 CLAUSE_ENDS = ".!?;:\n"
 # Labelled texts of each class to learn from, about.
-SAMPLE = 3000
+SAMPLE = 2000
+# Log-likelihood ratio from which a word beginning counts as a mark of toxic texts.
+EVIDENCE = 10.5
 FOLDS = 5
 
 
@@ -79,7 +81,10 @@ def machine() -> dict[tuple[str, str], str]:
     report before the attack changes its kind, a target may stand anywhere."""
     step = {("start", "negation"): "denied", ("start", "report"): "quoted", ("start", "target"): "someone",
             ("someone", "negation"): "denied", ("someone", "report"): "quoted"}
+    for state in ("start", "someone"):
+        step[state, "suspect"] = "suspect"
     for attack in ("insult", "threat"):
+        step["suspect", attack] = attack
         step |= {("start", attack): attack, ("someone", attack): f"aimed {attack}", ("denied", attack): "negated",
                  ("quoted", attack): "reported", (attack, "target"): f"aimed {attack}"}
     return step | {("insult", "threat"): "threat", ("aimed insult", "threat"): "aimed threat"}
@@ -88,11 +93,11 @@ def machine() -> dict[tuple[str, str], str]:
 class Grammar:
     """The machines with their word lists and weights."""
 
-    def __init__(self, insults: list[str], weights: tuple[float, ...] = PRIOR):
-        self.insults, self.weights = insults, weights
+    def __init__(self, learned: dict[str, str] | None = None, weights: tuple[float, ...] = PRIOR):
+        self.learned, self.weights = learned or {}, weights
         self.step = machine()
         self.tags = dict.fromkeys(REPORTS, "report") | dict.fromkeys(NEGATIONS, "negation") | dict.fromkeys(TARGETS, "target")
-        self.attacks = {w: "threat" for w in THREATS} | {w: "insult" for w in insults}
+        self.attacks = dict.fromkeys(THREATS, "threat") | dict.fromkeys(INSULTS, "insult") | self.learned
         self.automaton = None
 
     def __getstate__(self):
@@ -149,38 +154,37 @@ def clause_counts(df: DataFrame, grammar: Grammar, *kept: str) -> DataFrame:
     return df.select(*kept, *({"text"} - set(kept))).mapInArrow(run, f"{types}, clauses array<int>, score double")
 
 
-def learn_insults(labelled: DataFrame) -> list[str]:
-    """Word beginnings that mark the toxic texts of ``labelled(text, toxic)``.
+def learn_insults(labelled: DataFrame) -> dict[str, str]:
+    """Word beginnings that mark the toxic texts of ``labelled(doc_id, text, toxic)``, with their tags.
 
-    What counts is in how many different contexts (the word before) a
-    beginning occurs in toxic and in other texts, so that copies of one text
-    prove nothing.  Beginnings have at least 4 letters and must pass a
-    likelihood-ratio test; of nested ones that say the same the longest is
-    taken, otherwise the shortest.
+    A beginning counts as often as it has different texts and different words
+    before it, whichever is less: neither copies of one text nor one long text
+    prove anything.  Beginnings have 4 letters or more (a space marks the end
+    of a word) and must pass a likelihood-ratio test; of nested ones the most
+    telling is taken.  Those that other texts use as well are only suspects.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{M}\p{N}'’]+)"), F.lit(1))
-    pairs = labelled.select("toxic", words.alias("words")).select(
-        "toxic", F.explode(F.arrays_zip(F.col("words").alias("word"), F.concat(F.array(F.lit("")), "words").alias("before"))).alias("p")
+    pairs = labelled.select("doc_id", "toxic", words.alias("words")).select(
+        "doc_id", "toxic", F.explode(F.arrays_zip(F.col("words").alias("word"), F.concat(F.array(F.lit("")), "words").alias("before"))).alias("p")
     )
-    pairs = pairs.select("toxic", "p.word", "p.before").where("length(word) between 4 and 40").distinct()
-    totals = {r.toxic: r["count"] for r in pairs.groupBy("toxic").count().collect()}
-    if not totals.get(1) or not totals.get(0):
-        return []
-    base = totals[1] / (totals[0] + totals[1])
-    starts = F.transform(F.sequence(F.lit(4), F.least(F.length("word"), F.lit(12))), lambda k: F.substring("word", F.lit(1), k))
+    pairs = pairs.select("doc_id", "toxic", "p.word", "p.before").where("length(word) between 4 and 40").distinct()
+    starts = F.transform(F.sequence(F.lit(4), F.least(F.length("word"), F.lit(8))), lambda k: F.substring("word", F.lit(1), k))
     counts = (
-        pairs.select("toxic", F.explode(F.concat(starts, F.array(F.concat("word", F.lit(" "))))).alias("start"))
-        .groupBy("start").agg(F.sum("toxic").alias("hits"), F.count("*").alias("n"))
-        .where((F.col("hits") >= 5) & (F.col("hits") >= 0.9 * F.col("n")) & (F.col("hits") * F.log(F.col("hits") / F.col("n") / base) > 11))
+        pairs.select("doc_id", "toxic", "before", F.explode(F.concat(starts, F.array(F.concat("word", F.lit(" "))))).alias("start"))
+        .groupBy("start", "toxic").agg(F.least(F.countDistinct("doc_id"), F.countDistinct("before")).alias("n"))
+        .groupBy("start").agg(F.sum(F.col("n") * F.col("toxic")).alias("hits"), F.sum("n").alias("n"))
     )
-    hits = {r.start: r.hits for r in counts.collect()}
-    chosen: list[str] = []
-    for start in sorted(hits, key=len):
-        if not any(start.startswith(c) for c in chosen):
-            longer = start
-            while same := [s for s in hits if s.startswith(longer) and s != longer and hits[s] >= 0.97 * hits[start]]:
-                longer = max(same, key=len)
-            chosen.append(longer)
+    totals = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    if len(totals) < 2:
+        return {}
+    base = totals[1] / (totals[0] + totals[1])
+    share = (F.col("hits") + 0.01) / (F.col("n") + 0.02)
+    evidence = F.col("hits") * F.log(share / base) + (F.col("n") - F.col("hits")) * F.log((1 - share) / (1 - base))
+    found = counts.where((F.col("hits") >= 5) & (share > base)).withColumn("evidence", evidence).where(F.col("evidence") > EVIDENCE)
+    chosen: dict[str, str] = {}
+    for row in sorted(found.collect(), key=lambda r: (-round(r.evidence, 3), -len(r.start), r.start)):
+        if not any(row.start.startswith(c) or c.startswith(row.start) for c in chosen):
+            chosen[row.start] = "insult" if row.hits >= 0.95 * row.n else "suspect"
     return chosen
 
 
@@ -205,18 +209,18 @@ def learn(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Gram
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).where(fold(F.col("doc_id"), FOLDS) != 0)
     totals = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     if len(totals) < 2:
-        return Grammar(INSULTS)
+        return Grammar()
     share = F.when(F.col("toxic") == 1, min(1.0, sample / totals[1])).otherwise(min(1.0, sample / totals[0]))
     picked = known.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) < share * 1_000_000)
-    texts = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic").where("text is not null").persist()
-    grammar = Grammar(list(dict.fromkeys([*INSULTS, *learn_insults(texts)])))
+    texts = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").where("text is not null").persist()
+    grammar = Grammar(learn_insults(texts))
     seen = clause_counts(texts, grammar, "toxic").select("toxic", "clauses").toPandas()
     texts.unpersist()
     if seen["toxic"].nunique() == 2:
         # Classes are sampled at different rates; the bias is put right for that.
         weights = fit_weights(np.array(seen["clauses"].tolist(), float), seen["toxic"].to_numpy(float))
         shift = math.log(min(1.0, sample / totals[1]) / min(1.0, sample / totals[0]))
-        grammar = Grammar(grammar.insults, (weights[0] - shift, *weights[1:]))
+        grammar = Grammar(grammar.learned, (weights[0] - shift, *weights[1:]))
     return grammar
 
 

@@ -37,9 +37,11 @@ def mixed(h: np.ndarray, salt: int = 0) -> np.ndarray:
 class Hasher:
     """Hashes runs of items; keeps its tables of powers from one use to the next."""
 
-    def __init__(self, seed: int = 1):
+    def __init__(self, seed: int = 1, ignore_case: bool = False, separators: bytes = SEPARATORS):
         values = np.random.default_rng(seed).integers(1, 1 << 63, 256, dtype=np.uint64)
-        values[list(SEPARATORS)] = 0
+        values[list(separators)] = 0
+        if ignore_case:
+            values[65:91] = values[97:123]
         self.values, self.up, self.down = values, powers(0, BASE), powers(0, INVERSE)
 
     def reach(self, n: int) -> None:
@@ -79,13 +81,13 @@ class Texts:
         self.first = np.searchsorted(self.starts, self.offsets)
 
 
-def in_chunks(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
-    """Runs of whole texts of about ``CHUNK_BYTES``, each with the index of its first; null counts as empty."""
+def in_chunks(texts: list[str | None], chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """Runs of whole texts of about ``chunk_bytes``, each with the index of its first; null counts as empty."""
     start, run, size = 0, [], 0
     for i, text in enumerate(texts):
         run.append((text or "").encode())
         size += len(run[-1])
-        if size >= CHUNK_BYTES:
+        if size >= chunk_bytes:
             yield start, run
             start, run, size = i + 1, [], 0
     if run:
