@@ -35,7 +35,7 @@ def repeated_spans(df: DataFrame, kind: Windows = PASSAGE) -> DataFrame:
     Earlier means in a smaller id, or further ahead in the same text."""
     found = paths(df, kind, repeated_anchors(df, kind))
     later = repeats(found, ["key_a", "key_b"]).select("doc_id", F.struct("at", (F.col("at") + F.col("n") + kind.length - 1).alias("end")).alias("span"))
-    single = edges(df, kind, anchor_table(branches(found, kind)))
+    single = edges(df, kind, anchor_table(branches(found)))
     alone = repeats(single, ["key_a", "key_b"]).select("doc_id", F.struct("at", (F.col("at") + kind.length).alias("end")).alias("span"))
     # A text has fewer spans than words.
     return later.union(alone).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))

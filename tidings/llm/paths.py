@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from tidings.llm.words import Hasher, Texts, in_chunks, mixed, windows
 
+# Bits of a sort key that hold a gram's place in its chunk.
+PLACE = np.uint64((1 << 24) - 1)
 # Bits of the broadcast table of anchors (8 MB, however many anchors there are).
 TABLE_BITS = 26
 
@@ -32,14 +34,14 @@ class Windows:
     gram: int
     of_bytes: bool = False
 
-    @property
-    def reach(self) -> int:
-        """Windows that hold one and the same gram; a longer path has its anchor twice and may repeat itself."""
-        return self.length - self.gram + 1
-
 
 class Chunk:
-    """Windows of some texts with their anchors: ``starts``, ``owner`` (which text) and ``anchors``."""
+    """Windows of some texts and their paths.
+
+    ``starts`` and ``owner`` tell where each window starts and which text it is
+    in.  Path ``i`` has the windows ``path[i]`` up to ``path[i] + n[i]``, all with
+    the same place as their leftmost smallest gram, whose hash is ``anchors[i]``.
+    A path so never holds two equal windows."""
 
     def __init__(self, texts: list[bytes], kind: Windows, hasher: Hasher):
         self.kind, self.hasher = kind, hasher
@@ -51,19 +53,29 @@ class Chunk:
             self.hashes, self.first = found.hashes, found.first
         self.starts, counts = windows(self.first, kind.length)
         self.owner = np.repeat(np.arange(len(texts)), counts)
-        self.anchors = np.zeros(0, np.int64)
         self.sums = hasher.sums(self.hashes)
+        self.path = self.n = np.zeros(0, np.int64)
+        self.anchors = np.zeros(0, np.int64)
         if len(self.starts):
-            least = self.sums[kind.gram :] - self.sums[: -kind.gram]
-            least *= hasher.down[: len(least)]
-            least ^= least >> np.uint64(32)
-            least *= np.uint64(0x94D049BB133111EB)
-            width, wanted = 1, kind.reach
+            grams = self.sums[kind.gram :] - self.sums[: -kind.gram]
+            grams *= hasher.down[: len(grams)]
+            grams ^= grams >> np.uint64(32)
+            grams *= np.uint64(0x94D049BB133111EB)
+            # The upper bits order grams by hash, the lower ones equal grams by place.
+            least = (grams & ~PLACE) | (np.arange(len(grams), dtype=np.uint64) & PLACE)
+            width, wanted = 1, kind.length - kind.gram + 1
             while width < wanted:
                 step = min(width, wanted - width)
                 least = np.minimum(least[:-step], least[step:])
                 width += step
-            self.anchors = least[self.starts].view(np.int64)
+            least = least[self.starts]
+            new = np.ones(len(least), bool)
+            new[1:] = (least[1:] != least[:-1]) | (self.owner[1:] != self.owner[:-1])
+            self.path = np.flatnonzero(new)
+            self.n = np.diff(self.path, append=len(least))
+            start = self.starts[self.path]
+            place = start + ((least[self.path] - start.astype(np.uint64)) & PLACE).astype(np.int64)
+            self.anchors = mixed(grams[place]).view(np.int64)
 
     def position(self, window: np.ndarray) -> np.ndarray:
         """Where windows start inside their texts."""
@@ -113,9 +125,8 @@ def repeated_anchors(df: DataFrame, kind: Windows) -> np.ndarray:
     """Table of the anchors that stand in more than one place."""
 
     def count(chunk: Chunk, texts: list[bytes]) -> dict[str, np.ndarray]:
-        first, n = path_ends(chunk)
-        anchors, at = np.unique(chunk.anchors[first], return_inverse=True)
-        return {"anchor": anchors, "n": np.bincount(at, 1 + (n > kind.reach), len(anchors)).astype(np.int64)}
+        anchors, n = np.unique(chunk.anchors, return_counts=True)
+        return {"anchor": anchors, "n": n}
 
     counts = scan(df, kind, count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
     return anchor_table(counts.where("n > 1"))
@@ -126,28 +137,19 @@ def paths(df: DataFrame, kind: Windows, table: np.ndarray) -> DataFrame:
     shipped = df.sparkSession.sparkContext.broadcast(table)
 
     def make(chunk: Chunk, texts: list[bytes]) -> dict[str, np.ndarray]:
-        first, n = path_ends(chunk)
-        kept = listed(shipped.value, chunk.anchors[first])
-        first, n = first[kept], n[kept]
+        kept = listed(shipped.value, chunk.anchors)
+        first, n = chunk.path[kept], chunk.n[kept]
         start = chunk.starts[first]
         key_a, key_b = chunk.keys(start, start + n + kind.length - 1)
-        return {"owner": chunk.owner[first], "anchor": chunk.anchors[first], "key_a": key_a, "key_b": key_b, "at": chunk.position(first), "n": n}
+        return {"owner": chunk.owner[first], "anchor": chunk.anchors[kept], "key_a": key_a, "key_b": key_b, "at": chunk.position(first), "n": n}
 
     return scan(df, kind, make, "doc_id long, anchor long, key_a long, key_b long, at long, n long")
 
 
-def path_ends(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
-    """First window and number of windows of each path."""
-    new = np.ones(len(chunk.anchors), bool)
-    new[1:] = (np.diff(chunk.anchors) != 0) | (np.diff(chunk.owner) != 0)
-    first = np.flatnonzero(new)
-    return first, np.diff(first, append=len(new))
-
-
-def branches(found: DataFrame, kind: Windows) -> DataFrame:
-    """Anchors of `paths` under which windows may be equal though their paths differ."""
-    shapes = found.groupBy("anchor", "key_a", "key_b").agg(F.max("n").alias("n"))
-    return shapes.groupBy("anchor").agg(F.count("*").alias("shapes"), F.max("n").alias("n")).where((F.col("shapes") > 1) | (F.col("n") > kind.reach))
+def branches(found: DataFrame) -> DataFrame:
+    """Anchors with several different paths, under which single windows may still be equal."""
+    shapes = found.select("anchor", "key_a", "key_b").distinct()
+    return shapes.groupBy("anchor").agg(F.count("*").alias("shapes")).where("shapes > 1")
 
 
 def edges(df: DataFrame, kind: Windows, table: np.ndarray) -> DataFrame:
@@ -155,7 +157,7 @@ def edges(df: DataFrame, kind: Windows, table: np.ndarray) -> DataFrame:
     shipped = df.sparkSession.sparkContext.broadcast(table)
 
     def make(chunk: Chunk, texts: list[bytes]) -> dict[str, np.ndarray]:
-        kept = np.flatnonzero(listed(shipped.value, chunk.anchors))
+        kept = np.flatnonzero(np.repeat(listed(shipped.value, chunk.anchors), chunk.n))
         start = chunk.starts[kept]
         key_a, key_b = chunk.keys(start, start + kind.length)
         return {"owner": chunk.owner[kept], "key_a": key_a, "key_b": key_b, "at": chunk.position(kept)}

@@ -224,6 +224,17 @@ def learn(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Gram
     return grammar
 
 
+def keep_clean(df: DataFrame, grammar: Grammar, limit: float = 0.5) -> DataFrame:
+    """Rows of ``df``, with all its columns, whose ``text`` scores below ``limit``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = np.array([grammar.count(t.as_py()) for t in batch["text"]], np.int32).reshape(-1, len(KINDS))
+            yield batch.filter(pa.array(grammar.score(counts) < limit))
+
+    return df.mapInArrow(run, df.schema)
+
+
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score and verdict for every document; null and empty texts score like texts without attacks."""
     documents = narrow(read(spark, data_dir, "documents"), doc_id="doc_id", text="text")
