@@ -30,7 +30,7 @@ from tidings.llm.words import Hasher, Texts, in_chunks
 from tidings.session import ensure_checkpoint_dir
 
 DEPTH = 6
-CONTEXTS = 1 << 13
+CONTEXTS = 1 << 15
 FREQUENT = 1 << 20
 FOLDS, HELD_OUT = 7, 2
 SPACE, END = 32, 10
@@ -189,7 +189,7 @@ def learn(counts: DataFrame, contexts: int = CONTEXTS) -> Model:
     grams = count_contexts(counts)
     total = grams.where("depth = 0").agg(F.sum("total")).first()[0] or 0
     # At each depth, no more than `contexts` contexts can have this many bytes.
-    nodes = grams.where(F.col("total") >= total / contexts).toPandas() if total else []
+    nodes = grams.where(F.col("total") >= total / contexts).toArrow().to_pandas() if total else []
     table = np.zeros((max(1, len(nodes)), 256))
     if not len(nodes):
         return build(np.zeros(1, np.int64), np.zeros(1, np.int64), table)
@@ -221,7 +221,7 @@ def score_texts(df: DataFrame) -> DataFrame:
 
     words = counts.mapInArrow(add_scores, "word binary, n long, score double")
     often = max(2, total.tokens // FREQUENT + 1)
-    frequent = words.where((F.col("n") >= often) | (F.col("word") == b"\n")).toPandas()
+    frequent = words.where((F.col("n") >= often) | (F.col("word") == b"\n")).toArrow().to_pandas()
     hashes = Texts(frequent["word"].tolist(), Hasher())
     order = np.argsort(hashes.hashes)
     known = frequent[frequent["word"] != b"\n"].iloc[order]

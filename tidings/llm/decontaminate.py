@@ -146,7 +146,7 @@ def leaks(documents: DataFrame, items: DataFrame, coverage: float = COVERAGE) ->
     known = item_words(items.where("item_id is not null")).where(F.size("seeds") > 0).dropDuplicates(["item_id"]).checkpoint()
     seeds = known.select("item_id", F.size("words").alias("n"), F.posexplode("seeds").alias("at", "seed"))
     few = seeds.count() <= SHIPPED_SEEDS
-    shipped = seeds.select("seed").distinct().toPandas()["seed"].to_numpy(np.int64) if few else None
+    shipped = seeds.select("seed").distinct().toArrow().to_pandas()["seed"].to_numpy(np.int64) if few else None
     if few and not len(shipped):
         shipped = np.zeros(1, np.int64)
     runs = matched_runs(documents.where("doc_id is not null"), shipped).checkpoint()

@@ -78,7 +78,7 @@ def document_frequencies(df: DataFrame) -> tuple[np.ndarray, int]:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array([-1, *used.tolist()]), pa.array([n, *total[used].tolist()])], ["slot", "n"])
 
-    counts = df.select("text").mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = df.select("text").mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     found = counts[counts["slot"] >= 0]
     total = np.zeros(SLOTS)
     total[found["slot"]] = found["n"]

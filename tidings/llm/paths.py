@@ -109,7 +109,7 @@ def anchor_table(anchors: DataFrame) -> np.ndarray:
         F.shiftrightunsigned("anchor", 64 - TABLE_BITS + 6).alias("word"),
         F.call_function("shiftleft", F.lit(1).cast("long"), (F.shiftrightunsigned("anchor", 64 - TABLE_BITS) % 64).cast("int")).alias("bit"),
     )
-    words = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    words = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow().to_pandas()
     table = np.zeros(1 << (TABLE_BITS - 6), np.uint64)
     table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
     return table

@@ -214,7 +214,7 @@ def learn(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Gram
     picked = known.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) < share * 1_000_000)
     texts = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").where("text is not null").persist()
     grammar = Grammar(learn_insults(texts))
-    seen = clause_counts(texts, grammar, "toxic").select("toxic", "clauses").toPandas()
+    seen = clause_counts(texts, grammar, "toxic").select("toxic", "clauses").toArrow().to_pandas()
     texts.unpersist()
     if seen["toxic"].nunique() == 2:
         # Classes are sampled at different rates; the bias is put right for that.
