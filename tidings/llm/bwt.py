@@ -28,10 +28,12 @@ from pyspark.sql import functions as F
 
 from tidings.llm.inputs import narrow, read
 from tidings.llm.paths import Chunk, Windows, anchor_table, covered, edges, listed, paths, repeated_anchors, scan
+from tidings.session import work_partitions
 
-STRING = Windows(length=400, gram=80, of_bytes=True)
+# The longer the anchor, the fewer texts share one by chance or by a short common line.
+STRING = Windows(length=400, gram=200, of_bytes=True)
 BLOCK_BYTES = 1 << 20
-BLOCK_PATHS = 1000
+BLOCK_PATHS = 4000
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -49,12 +51,12 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
         key[: n - i] |= np.where(left[: n - i] >= i, symbols[i:], 0)
     length = 7
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         new = np.diff(key[order], prepend=-1) != 0
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(new)
         if length > left.max() or new.all():
-            return order
+            return np.argsort(rank * n + np.arange(n))
         follows = np.zeros(n, np.int64)
         follows[: n - length] = np.where(left[: n - length] >= length, rank[length:], 0)
         key = rank * (n + 1) + follows
@@ -142,8 +144,10 @@ def repeated_spans(df: DataFrame, kind: Windows = STRING) -> DataFrame:
             at = block["at"].to_numpy()[owner[first]]
             return pa.table({"doc_id": block["doc_id"].take(pa.array(owner[first])), "at": at + start[first], "end": at + start[last] + kind.length})
 
+        # Searching takes long for the bytes it reads, so blocks are spread over more tasks than their size asks for.
         block = F.pmod(F.xxhash64("anchor"), F.lit(blocks)).alias("block")
-        spans = spans.union(strings.select("doc_id", "at", "string", block).groupBy("block").applyInArrow(search, "doc_id long, at long, end long"))
+        dealt = strings.select("doc_id", "at", "string", block).repartition(min(blocks, 4 * work_partitions(df.sparkSession)), "block")
+        spans = spans.union(dealt.groupBy("block").applyInArrow(search, "doc_id long, at long, end long"))
     crowded = anchors.where(F.col("paths") > BLOCK_PATHS)
     if crowded.head(1):
         single = edges(df, kind, anchor_table(crowded))
