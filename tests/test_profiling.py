@@ -3,6 +3,7 @@ import collections
 import duckdb
 import regex
 
+from tidings.operators import profiling
 from tidings.plans import corpus
 
 PATTERN = regex.compile(r"\p{Han}|[[\p{L}\p{N}]--\p{Han}]+", regex.V1)
@@ -106,3 +107,10 @@ def test_quality_report_matches_python(spark, small_dir):
     got = {r.source_domain: r for r in corpus.corpus_quality_report(spark, small_dir).collect()}
     assert {d: got[d].n_repeat_lines for d in got if got[d].n_repeat_lines} == dict(repeats)
     assert sum(r.n_lines for r in got.values()) == len(rows)
+
+
+def test_lines_without_a_site_are_counted_like_the_rest(spark):
+    # Invented lines; the last body has no token.
+    rows = [(1, None, "a b c a"), (2, None, "d"), (3, "x", "a"), (4, None, "!"), (5, "y", None)]
+    got = profiling.approx_distinct_tokens(spark.createDataFrame(rows, "line_id long, source_domain string, maintext string"))
+    assert {r.source_domain: (r.n_lines, r.approx_distinct) for r in got.collect()} == {None: (3, 4.0), "x": (1, 1.0)}

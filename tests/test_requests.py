@@ -77,3 +77,37 @@ def test_text_lines_keep_file_order(spark, scratch):
     got = jsonl.read_text_lines(spark, scratch).orderBy("line_id").collect()
     assert [(r.file_name, r.line_no, r.line) for r in got] == [
         ("a.jsonl", 1, "x1"), ("a.jsonl", 2, "x2"), ("a.jsonl", 3, "x3"), ("b.jsonl", 1, "y1"), ("b.jsonl", 2, "y2")]
+
+
+def test_text_after_the_first_object_is_malformed(spark):
+    # Invented lines: two objects, a list of them, and a stray end.
+    lines = ['{"id":1,"maintext":"a"}{"id":2,"maintext":"b"}', '{"id":1,"maintext":"a"},{"id":2,"maintext":"b"}',
+             '{"id":1,"maintext":"a"} x}', '{"id":1,"maintext":"a"}} {"id":2}', '{"id":1,"maintext":"{}}"}']
+    df = spark.createDataFrame([(i, "f", i, s) for i, s in enumerate(lines)], "line_id long, file_name string, line_no long, line string")
+    status = {r.line_id: r.status for r in jsonl.classify_lines(df).collect()}
+    assert status == {0: "malformed", 1: "malformed", 2: "malformed", 3: "malformed", 4: "valid"}
+
+
+def test_part_files_sort_by_number(spark):
+    names = ["f/part-100000-a.json", "f/part-10001-a.json", "f/part-00002-a.json", "f/other.json"]
+    numbers = spark.createDataFrame([(n,) for n in names], "p string").select(jsonl.part_number("p").alias("n"))
+    assert [r.n for r in numbers.collect()] == [100000, 10001, 2, None]
+
+
+def test_files_in_titles_out_and_scored(spark, scratch, tiny_dir):
+    from tidings.plans import evaluation
+    from tidings.sources import checkpoints
+    from tidings.sources import tables as tb
+
+    texts = {"1": "台北今天下雨 台北明天晴", "2": "股市上漲 股市創新高", "3": ""}
+    with open(f"{scratch}/input.jsonl", "w", encoding="utf-8") as f:
+        f.writelines(json.dumps({"id": i, "maintext": t}, ensure_ascii=False) + "\n" for i, t in texts.items())
+        f.write("no json\n")
+    with open(f"{scratch}/gold.jsonl", "w", encoding="utf-8") as f:
+        f.writelines(json.dumps({"id": i, "title": t[:6], "maintext": t}) + "\n" for i, t in texts.items())
+    vocab = tb.vocab(spark, tiny_dir)
+    checkpoints.save_checkpoint(spark.createDataFrame([(0, 5, 9)], "prev int, token int, n long"), vocab, f"{scratch}/model", 2)
+    titles = inference.title_files(spark, f"{scratch}/input.jsonl", f"{scratch}/out", vocab, f"{scratch}/model", 2)
+    assert [r.id for r in titles.orderBy("line_no").collect()] == ["1", "2", "3"]
+    scores = evaluation.score_files(spark, f"{scratch}/gold.jsonl", f"{scratch}/out").collect()
+    assert len(scores) == 1 and scores[0].n_pairs == 3 and 0 <= scores[0].rouge_1_f <= 1

@@ -66,19 +66,17 @@ def current_articles(corpus: DataFrame) -> DataFrame:
 
     Id-less lines are ignored.  The winning line's fields are taken as they
     are, nulls included.  ``first_line_id``/``last_line_id`` bound the id's
-    lines and ``n_lines`` counts them.
+    lines and ``n_lines`` counts them.  The winners are found on ids and line
+    numbers alone; only their texts are then fetched, by line.
     """
-    return latest_by_key(
-        corpus.where(F.col("id").isNotNull()),
-        ["id"],
-        "line_id",
-        ["title", "maintext", "date_publish", "source_domain"],
-        [
-            F.min("line_id").alias("first_line_id"),
-            F.max("line_id").alias("last_line_id"),
-            F.count(F.lit(1)).alias("n_lines"),
-        ],
+    lines = corpus.where(F.col("id").isNotNull())
+    last = lines.groupBy(F.col("id").alias("_id")).agg(
+        F.min("line_id").alias("first_line_id"),
+        F.max("line_id").alias("last_line_id"),
+        F.count(F.lit(1)).alias("n_lines"),
     )
+    found = lines.join(last, (F.col("line_id") == F.col("last_line_id")) & (F.col("id") == F.col("_id")))
+    return found.select("id", "title", "maintext", "date_publish", "source_domain", "first_line_id", "last_line_id", "n_lines")
 
 
 CURRENT_COLUMNS = [

@@ -103,11 +103,11 @@ def exact_duplicate_bodies(corpus: DataFrame) -> DataFrame:
 def approx_distinct_tokens(corpus: DataFrame, by: str = "source_domain", rsd: float = 0.01) -> DataFrame:
     """Per site: exact line count and a HyperLogLog++ estimate of distinct body tokens."""
     rows = corpus.where(F.col("maintext").isNotNull())
-    lines = rows.groupBy(by).agg(F.count(F.lit(1)).alias("n_lines"))
-    toks = rows.select(by, F.explode(word_tokens("maintext")).alias("_t"))
-    est = toks.groupBy(by).agg(F.approx_count_distinct("_t", rsd).cast("double").alias("approx_distinct"))
-    return lines.join(est, by, "left").select(
-        by, "n_lines", F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct")
+    # A line's first token stands for the line; a body without tokens keeps one row.
+    toks = rows.select(by, F.posexplode_outer(word_tokens("maintext")).alias("_at", "_t"))
+    return toks.groupBy(by).agg(
+        F.count(F.when(F.coalesce("_at", F.lit(0)) == 0, 1)).alias("n_lines"),
+        F.approx_count_distinct("_t", rsd).cast("double").alias("approx_distinct"),
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions.rouge import F_COLUMNS, ROUGE_COLUMNS, add_rouge
 from tidings.functions.text import strip, word_tokens
-from tidings.operators.dedupe import current_articles, dedupe_predictions, reference_titles
+from tidings.operators.dedupe import dedupe_predictions, latest_by_key, reference_titles
 from tidings.session import ensure_checkpoint_dir, work_partitions
 
 
@@ -107,7 +107,7 @@ def rouge_by_domain(corpus: DataFrame, preds: DataFrame) -> DataFrame:
 
     The site is the current article's (greatest line_id for the id).
     """
-    sites = current_articles(corpus).select("id", "source_domain")
+    sites = latest_by_key(corpus.where(F.col("id").isNotNull()), ["id"], "line_id", ["source_domain"])
     scored = rouge_pair_scores(corpus, preds).join(sites, "id", "left")
     return corpus_means(scored, ("run_id", "source_domain"), F_COLUMNS)
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tidings.operators import dedupe, profiling
+from tidings.session import job_dir
 from tidings.sources import tables as tb
 from tidings.plans.sql_fragments import strip_sql, tokens_sql
 
@@ -23,13 +25,33 @@ def rejected_pair_count(corpus: DataFrame) -> DataFrame:
 
 
 def load_training_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training corpus as (maintext, title) pairs, without any other cleaning."""
-    return training_pairs(tb.articles(spark, data_dir)).select("line_id", "id", "title", "maintext")
+    """The training corpus as (maintext, title) pairs, without any other cleaning.
+
+    How many lines were rejected is written as JSON below the job's folder."""
+    lines = tb.articles(spark, data_dir)
+    rejected_pair_count(lines).write.mode("overwrite").json(f"{job_dir(spark, 'training_pairs', data_dir)}/rejected")
+    return training_pairs(lines).select("line_id", "id", "title", "maintext")
 
 
 def upsert_current_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per article id; a later line replaces an earlier one."""
-    return dedupe.current_articles(tb.articles(spark, data_dir))
+    """One current row per article id; a later line replaces an earlier one.
+
+    The table is kept below the job's folder, one version for each run.  A run
+    merges the lines that the last version does not know yet and writes the
+    next one, so a stopped run leaves the last version as it was."""
+    lines, path = tb.articles(spark, data_dir), f"{job_dir(spark, 'current_articles', data_dir)}/table"
+    try:
+        versions = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        version, current = 1, dedupe.current_articles(lines)
+    else:
+        last = versions.agg(F.max("version")).first()[0]
+        stored = versions.where(F.col("version") == last).drop("version")
+        version, current = (last or 0) + 1, dedupe.merge_current_articles(stored, lines)
+    current.write.parquet(f"{path}/version={version}")
+    return spark.read.parquet(f"{path}/version={version}")
 
 
 def corpus_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,10 @@ from a data folder and returns a DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidings.operators import dedupe, scoring
+from tidings.sources import jsonl
 from tidings.sources import tables as tb
 from tidings.plans.sql_fragments import strip_sql
 
@@ -50,6 +52,13 @@ def score_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_submission(*_inputs(spark, data_dir))
 
 
+def score_files(spark: SparkSession, reference_path: str, prediction_path: str) -> DataFrame:
+    """Corpus-mean ROUGE of a JSON Lines submission against JSON Lines with the reference titles."""
+    predictions = jsonl.read_articles(spark, prediction_path).select(
+        F.col("line_id").alias("pred_id"), F.lit("submission").alias("run_id"), "id", "title")
+    return scoring.score_submission(jsonl.read_articles(spark, reference_path), predictions)
+
+
 def score_submission_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorer's nested JSON report per run, unscaled.
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidings.operators import dedupe, losses
+from tidings.plans.inference import job_dir
 from tidings.sources import tables as tb
+from tidings.sources.curves import write_curves
 
 
 def dedupe_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +26,13 @@ def training_loss_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eval_metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One validation row per run and epoch, keyed by the epoch's last step."""
-    return losses.eval_metrics_table(tb.batch_losses(spark, data_dir))
+    """One validation row per run and epoch, keyed by the epoch's last step.
+
+    Each run's curve is also written as CSV, with the header ``step,eval_loss``,
+    below the job's folder."""
+    table = losses.eval_metrics_table(tb.batch_losses(spark, data_dir))
+    write_curves(table.select("run_id", "step", "eval_loss"), f"{job_dir(spark, 'eval_metrics', data_dir)}/curves")
+    return table
 
 
 def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidings.session import job_dir
 from tidings.sources import jsonl
 from tidings.sources import tables as tb
 from tidings.plans.sql_fragments import strip_sql
 
 
 def read_inference_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid (id, maintext) requests in input order."""
+    """Valid (id, maintext) requests in input order; the other lines go to the quarantine table."""
+    quarantine_inference_lines(spark, data_dir)
     return jsonl.read_requests(tb.inference_lines(spark, data_dir))
 
 
 def quarantine_inference_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected request lines with the reason."""
-    return jsonl.quarantine(tb.inference_lines(spark, data_dir))
+    """Rejected request lines with the reason, written as a table below the job's folder."""
+    path = f"{job_dir(spark, 'requests', data_dir)}/quarantine"
+    jsonl.quarantine(tb.inference_lines(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 # Reference SQL (DuckDB, tables as views): each line's status, id and maintext.

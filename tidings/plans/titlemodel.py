@@ -6,18 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidings.operators import bigram
 from tidings.plans.corpus import training_pairs
+from tidings.session import job_dir
 from tidings.sources import tables as tb
+from tidings.sources.checkpoints import load_checkpoint, save_checkpoint
 from tidings.plans.sql_fragments import tokens_sql
 
 
 def fit_bigram_title_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bigram counts of title tokens over every training pair, saved as a checkpoint and read back."""
+    path = f"{job_dir(spark, 'title_model', data_dir)}/checkpoints"
+    save_checkpoint(fitted_counts(spark, data_dir), tb.vocab(spark, data_dir), path, 1)
+    return load_checkpoint(spark, path, 1)[0].select("prev", "token", "n")
+
+
+def fitted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bigram counts of title tokens over every training pair."""
     return bigram.fit_bigram_model(training_pairs(tb.articles(spark, data_dir)))
 
 
 def next_token_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-token probabilities and ranks per previous token."""
-    return bigram.next_token_distribution(fit_bigram_title_model(spark, data_dir))
+    return bigram.next_token_distribution(fitted_counts(spark, data_dir))
 
 
 def top_k_successors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +36,7 @@ def top_k_successors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nucleus_successors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nucleus (mass first exceeding 0.9) per context, renormalised."""
-    dist = bigram.next_token_distribution(fit_bigram_title_model(spark, data_dir), keep_counts=True)
+    dist = bigram.next_token_distribution(fitted_counts(spark, data_dir), keep_counts=True)
     return bigram.nucleus_successors(dist, 0.9)
 
 

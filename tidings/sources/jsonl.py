@@ -36,16 +36,20 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     The strip, the parse and the field lookups are staged as separate
     projections: each is referenced by several rejection tests, and tests
     inside ``when`` branches are not shared by subexpression elimination,
-    so one projection would strip and parse every line several times.  A
-    line that parses and starts with ``{`` and ends with ``}`` is an object.
+    so one projection would strip and parse every line several times.
+
+    The parser stops after the first JSON value and ignores what follows it.
+    Each line is therefore parsed as one field of an object that has another
+    field behind it: text after the line's own object breaks or hides that.
     """
     cols = lines.columns
     staged = lines.select("*", strip(F.col(line)).alias("_text"))
-    staged = staged.select("*", F.try_parse_json("_text").alias("_v"))
+    staged = staged.select("*", F.try_parse_json(F.concat(F.lit('{"line":'), "_text", F.lit(',"end":1}'))).alias("_v"))
     staged = staged.select(
         "*",
-        F.try_variant_get("_v", "$.id", "string").alias("_id"),
-        F.try_variant_get("_v", "$.maintext", "variant").alias("_mtv"),
+        F.try_variant_get("_v", "$.line.id", "string").alias("_id"),
+        F.try_variant_get("_v", "$.end", "int").alias("_end"),
+        F.try_variant_get("_v", "$.line.maintext", "variant").alias("_mtv"),
     )
     staged = staged.select(
         "*",
@@ -56,7 +60,7 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     is_object = text.startswith("{") & text.endswith("}")
     status = (
         F.when(F.col(line).isNull() | (F.length(text) == 0), "blank")
-        .when(F.col("_v").isNull() | ~is_object, "malformed")
+        .when(F.col("_end").isNull() | ~is_object, "malformed")
         .when(F.col("_id").isNull(), "missing_id")
         .when(F.col("_mt").isNull() | (F.col("_mt_type") != "STRING"), "missing_maintext")
         .otherwise("valid")
@@ -116,6 +120,15 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_articles(spark: SparkSession, path: str) -> DataFrame:
+    """Articles from JSON Lines files: line_id, file_name, line_no, id, title, maintext.
+
+    Fields that a line lacks are null; a line that is no JSON object has only nulls."""
+    fields = F.from_json("line", "id string, title string, maintext string")
+    lines = read_text_lines(spark, path).select(*LINE_COLUMNS, fields.alias("fields"))
+    return lines.select(*LINE_COLUMNS, "fields.id", "fields.title", "fields.maintext")
+
+
 def write_jsonl(
     df: DataFrame,
     path: str,
@@ -152,8 +165,9 @@ def read_jsonl_ordered(
 ) -> DataFrame:
     """Read JSON Lines written by :func:`write_jsonl` with their 1-based ``line_no``.
 
-    Part files are named in write order, so (file path, split offset, row
+    Part files are numbered in write order, so (part number, split offset, row
     position) is the write order; ``line_no`` counts within ``partition_col``.
+    The number has five digits or more and is compared as a number.
     """
     raw = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
     raw = raw.select(
@@ -163,10 +177,16 @@ def read_jsonl_ordered(
         F.monotonically_increasing_id().alias("_mono"),
     )
     parts = [partition_col] if partition_col else []
-    ranked = global_rank(raw, ["_mono"], F.struct("_path", "_block"), parts, rank_col="_pos", broadcast_offsets=False)
+    written = F.struct(part_number(F.col("_path")).alias("part"), "_path", "_block")
+    ranked = global_rank(raw, ["_mono"], written, parts, rank_col="_pos", broadcast_offsets=False)
     return ranked.withColumn("line_no", (F.col("_pos") + 1).cast("long")).drop("_path", "_block", "_mono", "_pos", "_n")
 
 
+def part_number(path: Column) -> Column:
+    """The number of a part file written by Spark, from its path; null for other files."""
+    return F.regexp_extract(path, r"part-(\d+)[^/]*$", 1).try_cast("long")
+
+
 def escaped(c: Column) -> Column:
     """True when a text has no character outside ASCII."""
     return ~c.rlike("[^\\x00-\\x7F]")
