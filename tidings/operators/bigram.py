@@ -2,10 +2,11 @@
 
 Fitting is one pass: every title becomes ``<s> tokens </s>``, adjacent
 pairs are exploded and counted with a partial+final aggregate, so a hot
-pair (``<s>`` followed by a common first word) is combined map-side.  The
-decoding tables (probabilities, top-k, nucleus, temperature) are windows
-partitioned by the previous token; a partition holds one context's
-successors, bounded by the vocabulary, never by the corpus.
+pair (``<s>`` followed by a common first word) is combined map-side.
+Probabilities, ranks and temperatures come from totals of each context and
+bucketed ranks.  Top-k and nucleus tables sum up inside a context in a window;
+the start of titles has one successor for each distinct first word, so that
+window grows with the vocabulary of first words.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.text import word_tokens
+from tidings.operators.ranking import global_rank
 
 BOS, EOS = "<s>", "</s>"
 
@@ -43,15 +45,15 @@ def next_token_distribution(model: DataFrame, keep_counts: bool = False) -> Data
     With ``keep_counts`` the count columns ``n`` and ``n_prev`` stay, so
     later steps can sum masses exactly in integers.
     """
-    per_prev = Window.partitionBy("prev")
-    ordered = per_prev.orderBy(F.col("n").desc(), F.col("token"))
-    out = model.select(
-        "prev",
-        "token",
-        "n",
-        F.sum("n").over(per_prev).alias("n_prev"),
-        F.row_number().over(ordered).cast("long").alias("rank"),
-    ).withColumn("prob", F.col("n") / F.col("n_prev"))
+    totals = model.groupBy("prev").agg(F.sum("n").alias("n_prev"))
+    # All first words of titles share one context, so ranks inside a context are
+    # taken in buckets, ordered like (count, token), not in one window for each.
+    counts = model.select("prev", "token", "n", (-F.col("n")).alias("_less"))
+    bucket = F.struct("_less", F.substring("token", 1, 2).alias("start"))
+    ranked = global_rank(counts, ["_less", "token"], bucket, ["prev"], rank_col="_at", broadcast_offsets=False)
+    out = ranked.join(totals, "prev").select(
+        "prev", "token", "n", "n_prev", (F.col("_at") + 1).cast("long").alias("rank"), (F.col("n") / F.col("n_prev")).alias("prob")
+    )
     cols = ["prev", "token", "prob", "rank"] + (["n", "n_prev"] if keep_counts else [])
     return out.select(*cols)
 
@@ -87,8 +89,9 @@ def nucleus_successors(dist: DataFrame, p: float = 0.9) -> DataFrame:
 
 def temperature_successors(dist: DataFrame, t: float = 0.7) -> DataFrame:
     """``prob^(1/t)`` renormalised per context."""
-    scaled = F.pow(F.col("prob"), F.lit(1.0 / t))
-    return dist.select("prev", "token", (scaled / F.sum(scaled).over(Window.partitionBy("prev"))).alias("prob_t"))
+    scaled = dist.select("prev", "token", F.pow(F.col("prob"), F.lit(1.0 / t)).alias("_scaled"))
+    totals = scaled.groupBy("prev").agg(F.sum("_scaled").alias("_total"))
+    return scaled.join(totals, "prev").select("prev", "token", (F.col("_scaled") / F.col("_total")).alias("prob_t"))
 
 
 def title_perplexity(pairs: DataFrame, model: DataFrame, by: str = "source_domain") -> DataFrame:
@@ -100,16 +103,13 @@ def title_perplexity(pairs: DataFrame, model: DataFrame, by: str = "source_domai
     distinct pairs, not every title position.
     """
     v = model.select(F.countDistinct("token")).scalar()
-    with_prev = model.select(
-        "prev", "token", "n", F.sum("n").over(Window.partitionBy("prev")).alias("n_prev")
-    )
-    prev_totals = with_prev.select("prev", "n_prev").distinct()
+    prev_totals = model.groupBy("prev").agg(F.sum("n").alias("n_prev"))
     occ = (
         pairs.select(by, F.explode(bigram_pairs(title_sequence(F.col("title")))).alias("_p"))
         .groupBy(by, F.col("_p.prev").alias("prev"), F.col("_p.token").alias("token"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    joined = occ.join(with_prev.select("prev", "token", "n"), ["prev", "token"], "left").join(
+    joined = occ.join(model.select("prev", "token", "n"), ["prev", "token"], "left").join(
         prev_totals, "prev", "left"
     )
     nll = -F.log((F.coalesce("n", F.lit(0)) + 1) / (F.coalesce("n_prev", F.lit(0)) + v))

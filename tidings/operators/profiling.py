@@ -87,8 +87,9 @@ def exact_duplicate_bodies(corpus: DataFrame) -> DataFrame:
     they would cross the shuffle twice (the grouping and the join back to
     the lines).  Two different bodies share a digest with a probability
     below 1e-50 at 10^12 lines, far below any hardware error rate.  A body
-    copied a third of the corpus over is one key: the counts are combined
-    map-side, and adaptive execution splits its side of the join.
+    copied a third of the corpus over is one key: its counts are combined
+    map-side, but its lines, a digest and two ids each, meet in one task of
+    the join.
     """
     rows = corpus.where(~is_blank("maintext")).select(
         "line_id", "id", F.unhex(F.sha2(strip("maintext"), 256)).alias("_digest"))

@@ -210,18 +210,17 @@ def build_word_vocabulary(pairs: DataFrame) -> DataFrame:
     """Count and rank the corpus's word tokens over titles and bodies.
 
     ``n`` counts occurrences, ``n_lines`` rows containing the token; rank is
-    by n descending, then token.  Counting is a partial+final aggregate per
-    token; the rank is the distributed exact rank over the token table.
+    by n descending, then token.  Each line gives its tokens and, for
+    ``n_lines``, its distinct tokens; one aggregate per token counts both; the rank is the distributed exact rank over the token table.
     """
     both = pairs.select(
         "line_id",
         F.concat(F.coalesce(word_tokens("title"), F.array().cast("array<string>")),
                  F.coalesce(word_tokens("maintext"), F.array().cast("array<string>"))).alias("_t"),
     )
-    per_line = both.select("line_id", F.explode("_t").alias("token")).groupBy("line_id", "token").agg(
-        F.count(F.lit(1)).alias("_c")
-    )
-    counts = per_line.groupBy("token").agg(F.sum("_c").alias("n"), F.count(F.lit(1)).alias("n_lines"))
+    uses = F.transform("_t", lambda t: F.struct(t.alias("token"), F.lit(1).alias("n"), F.lit(0).alias("n_lines")))
+    lines = F.transform(F.array_distinct("_t"), lambda t: F.struct(t.alias("token"), F.lit(0).alias("n"), F.lit(1).alias("n_lines")))
+    counts = both.select(F.inline(F.concat(uses, lines))).groupBy("token").agg(F.sum("n").alias("n"), F.sum("n_lines").alias("n_lines"))
     # A bucket is (-n, the token's first two characters), which is ordered
     # like (-n, token).  Words seen once are often half the vocabulary; by
     # count alone they would share one bucket and one row_number task, the
