@@ -32,7 +32,7 @@ from tidings.session import work_partitions
 
 # The longer the anchor, the fewer texts share one by chance or by a short common line.
 STRING = Windows(length=400, gram=200, of_bytes=True)
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 BLOCK_PATHS = 4000
 
 
@@ -92,7 +92,7 @@ def repeated_starts(strings: list[bytes], length: int) -> tuple[np.ndarray, np.n
         inside = np.repeat(edge - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         inside = inside[before[inside] < np.repeat(edge, sizes)]
         edge = longer[inside]
-        edge = np.unique(edge[~told_apart[edge]])
+        edge = edge[~told_apart[edge]]
         told_apart[edge] = True
     alike = ~told_apart[:-1]
     alike[:-1] |= alike[1:]
