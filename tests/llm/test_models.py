@@ -9,20 +9,36 @@ from pyspark.sql import functions as F
 from tidings.llm import ctw, language, toxicity
 
 
+def gram(text: bytes) -> int:
+    return int.from_bytes(text, "big")
+
+
+def text_scores(spark, rows):
+    return {r.doc_id: r for r in ctw.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean")).collect()}
+
+
 def test_context_tree_predicts_a_distribution(spark):
-    counts = spark.createDataFrame([(bytearray(w), n) for w, n in [(b"abab", 50), (b"abba", 20), (b"\n", 9), (b"rare", 0)]], "word binary, n long")
-    model = ctw.learn(counts)
-    chances = (10.0 ** model.scores.astype(float)).sum(1)
-    assert np.allclose(chances, 1, atol=1e-4)
-    known, unknown, unseen = model.score([b"abab", b"abcb", b"zzzz"])
+    counts = {gram(b"ababab" + bytes([x])): 0 for x in range(256)} | {gram(b"zzzzzz" + bytes([x])): 0 for x in range(256)}
+    counts |= {gram(b"abababa"): 50, gram(b"abababb"): 20, gram(b"bababab"): 60, gram(b"xxabab\n"): 9, gram(b"rarerar"): 1}
+    got = {r.gram: r.score for r in ctw.score_grams(spark.createDataFrame([*counts.items()], "gram long, n long")).collect()}
+    assert got.keys() == counts.keys()
+    for context in (b"ababab", b"zzzzzz"):
+        assert math.isclose(sum(10 ** got[gram(context + bytes([x]))] for x in range(256)), 1, abs_tol=1e-9)
+    assert 0 > got[gram(b"abababa")] > got[gram(b"abababb")] > got[gram(b"ababab\n")] > got[gram(b"abababz")]
+    known, unknown, unseen = (text_scores(spark, [(1, "abab " * 50 + "abba " * 20, True), (2, x, False)])[2].score for x in ("abab", "abcb", "zzzz"))
     assert 0 > known > unknown > unseen
 
 
-def test_root_alone_is_the_kt_estimate():
-    counts = np.zeros((1, 256))
-    counts[0, 97] = 3
-    model = ctw.build(np.zeros(1, np.int64), np.zeros(1, np.int64), counts)
-    assert math.isclose(model.scores[0, 97], 8 * math.log10(3.5 / 4), rel_tol=1e-5)
+def test_one_gram_alone_has_the_kt_estimate(spark):
+    (row,) = ctw.score_grams(spark.createDataFrame([(gram(b"bcdefga"), 3)], "gram long, n long")).collect()
+    assert math.isclose(row.score, 8 * math.log10(3.5 / 4), rel_tol=1e-9)
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    rng = random.Random(5)
+    rows = [(i, "".join(rng.choices("abcdefgh ", k=4000)), True) for i in range(100)]
+    got = text_scores(spark, [*rows, (900, "qxjzvk" * 2, True), (901, "qxjzvk", False), (902, "qjvxkz", False)])
+    assert got[901].score > got[902].score + 3
 
 
 def test_text_scores_match_their_definition(spark):

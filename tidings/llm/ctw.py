@@ -1,18 +1,18 @@
 """Language-model scores by context-tree weighting over bytes.
 
-A byte is eight binary choices.  Each choice is predicted from the bytes before
-it in the same word: every depth of context has a Krichevsky-Trofimov
-estimate, and the tree mixes all depths, each weighted by how well it and the
-contexts below it have coded the training texts.
-
-A text counts as its words, each closed by a space, and a line break at the
-end.  The code length of a word then does not depend on the words around it,
-so it is computed once for each distinct word of the corpus and joined to the
-texts.  Frequent words are looked up in a broadcast table, which no corpus can
-make larger than `FREQUENT` rows; all others are joined by a shuffle.
-
-Contexts that hold less than one in `CONTEXTS` of the training bytes stay part
-of the next shorter one, which bounds the model in the same way.
+A byte is eight binary choices.  Each choice is predicted from the `DEPTH`
+bytes before it, across words: every depth of context has a
+Krichevsky-Trofimov estimate, and the tree mixes all depths, each weighted by
+how well it and the contexts below it have coded the training texts.
+
+The model is a table with one row for each gram, a byte with its context, that
+occurs in the texts, however rare.  A node of the tree is a choice in a
+context.  Contexts with the same last `SHARED` bytes are weighed together, in
+one task; above them, nodes are summed up to shorter contexts level by level.
+
+A text's score is the sum over its grams.  The most frequent grams are looked
+up in a broadcast table, which no corpus can make larger than `HEAD` rows; all
+others are joined by a shuffle.  Words are looked up in the same way.
 """
 
 from __future__ import annotations
@@ -22,18 +22,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm.inputs import fold, narrow, read
 from tidings.llm.words import Hasher, Texts, in_chunks
 from tidings.session import ensure_checkpoint_dir
 
-DEPTH = 6
-CONTEXTS = 1 << 15
-FREQUENT = 1 << 20
+DEPTH, SHARED = 6, 3
+FREQUENT, HEAD = 1 << 20, 1 << 22
 FOLDS, HELD_OUT = 7, 2
-SPACE, END = 32, 10
+# Ends a text and stands before its first byte; UTF-8 never has this byte.
+END = b"\xff"
+# Grams that a task holds before it passes them on, and grams weighed together.
+HELD_GRAMS, BLOCK_GRAMS = 1 << 21, 1 << 17
+# Put before a gram, a space tells its eight bytes from any word.
+GRAM_KEY = 32 << 56
 
 
 def count_words(df: DataFrame) -> DataFrame:
@@ -57,42 +61,48 @@ def count_words(df: DataFrame) -> DataFrame:
     return df.select("text", "learn").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def word_bytes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of the words, each with a space before and after, and where each starts; a text's end has none after."""
-    data = b"".join(b" \n" if w == b"\n" else b" " + w + b" " for w in words)
-    sizes = np.fromiter((2 if w == b"\n" else len(w) + 2 for w in words), np.int64, len(words))
-    return np.frombuffer(data, np.uint8), np.cumsum(sizes) - sizes
+def grams_of(texts: list[bytes]) -> np.ndarray:
+    """Every byte of the texts, and the end of each, in the lowest bits; above it the `DEPTH` bytes before it."""
+    data = np.frombuffer(b"".join([END * DEPTH, *[t + END * DEPTH for t in texts]]), np.uint8)
+    grams = np.zeros(len(data) - DEPTH, np.int64)
+    for i in range(DEPTH + 1):
+        grams <<= 8
+        grams |= data[i : i + len(grams)]
+    ends = np.cumsum([len(t) + DEPTH for t in texts]) - DEPTH
+    scored = np.ones(len(grams), bool)
+    scored[(ends[:, None] + np.arange(1, DEPTH)).ravel()] = False
+    return grams[scored]
 
 
-def count_contexts(counts: DataFrame) -> DataFrame:
-    """``(depth, context, total, symbols)`` from word counts: how often each byte follows each context.
+def summed(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different grams in order, each with the sum of its counts."""
+    order = np.argsort(grams)
+    grams = grams[order]
+    first = np.flatnonzero(np.diff(grams, prepend=-1))
+    return grams[first], np.add.reduceat(n[order], first) if len(first) else n
 
-    A context holds up to `DEPTH` bytes, the last in the lowest bits, and
-    reaches back to the space before its word at most."""
+
+def count_grams(df: DataFrame) -> DataFrame:
+    """``(gram, n)`` for the grams of ``df(text, learn)``; ``n`` counts rows with ``learn`` only."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
-            words = batch["word"].to_pylist()
-            data, starts = word_bytes(words)
-            lengths = np.diff([*starts, len(data)])
-            weight = np.repeat(batch["n"].to_numpy(), lengths)
-            back = np.arange(len(data)) - np.repeat(starts, lengths)
-            context = np.zeros(len(data), np.int64)
-            for depth in range(DEPTH + 1):
-                if depth:
-                    context[depth:] |= data[:-depth].astype(np.int64) << (8 * (depth - 1))
-                deep = back >= max(depth, 1)
-                keys, at = np.unique((context[deep] << 8) | data[deep], return_inverse=True)
-                n = np.bincount(at, weight[deep], len(keys)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), depth, np.int32)), pa.array(keys >> 8), pa.array((keys & 255).astype(np.int32)), pa.array(n)],
-                    ["depth", "context", "symbol", "n"],
-                )
+            learn = batch["learn"].to_numpy(zero_copy_only=False)
+            for start, texts in in_chunks(batch["text"].to_pylist(), 8 << 20):
+                for used in (True, False):
+                    part = [t for t, x in zip(texts, learn[start:], strict=False) if x == used]
+                    if part:
+                        grams = np.sort(grams_of(part))
+                        first = np.flatnonzero(np.diff(grams, prepend=-1))
+                        n = np.diff(first, append=len(grams)) * int(used)
+                        held = summed(np.concatenate([held[0], grams[first]]), np.concatenate([held[1], n]))
+                if len(held[0]) > HELD_GRAMS:
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, held)], ["gram", "n"])
+                    held = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        yield pa.RecordBatch.from_arrays([*map(pa.array, held)], ["gram", "n"])
 
-    grams = counts.where("n > 0").mapInArrow(run, "depth int, context long, symbol int, n long")
-    grams = grams.groupBy("depth", "context", "symbol").agg(F.sum("n").alias("n"))
-    # A context has 256 different symbols at most.
-    return grams.groupBy("depth", "context").agg(F.sum("n").alias("total"), F.collect_list(F.struct("symbol", "n")).alias("symbols"))
+    return df.select("text", "learn").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -107,95 +117,126 @@ def block_probability(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - 2 * log_gamma(np.array(0.5))
 
 
-@dataclass
-class Model:
-    """For each context (a state): log10 probability of each next byte, and the state that follows."""
-
-    scores: np.ndarray
-    following: np.ndarray
-    start: int
-
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """Log10 probability of each word with what closes it."""
-        data, starts = word_bytes(words)
-        lengths = np.diff([*starts, len(data)])
-        state, out = np.full(len(words), self.start), np.zeros(len(words))
-        active = np.arange(len(words))
-        step = 1
-        while len(active := active[lengths[active] > step]):
-            symbol = data[starts[active] + step]
-            out[active] += self.scores[state[active], symbol]
-            state[active] = self.following[state[active], symbol]
-            step += 1
-        return out
-
-
-def build(depth: np.ndarray, context: np.ndarray, counts: np.ndarray) -> Model:
-    """Weigh the tree whose nodes have these byte ``counts [node, 256]``; the root must be among them.
-
-    Node ``i`` stands for the last ``depth[i]`` bytes in ``context[i]``."""
-    order = np.lexsort((context, depth))
-    depth, context, counts = depth[order], context[order], counts[order]
-    names = (depth << 56) | context
-    find = lambda name: np.where(names[at := np.minimum(np.searchsorted(names, name), len(names) - 1)] == name, at, -1)
-    # Binary counts: entry k of a row is a choice; its outcomes are entries 2k and 2k + 1 one level down.
-    passed = np.zeros((len(names), 512))
-    passed[:, 256:] = counts
-    for k in range(255, 0, -1):
-        passed[:, k] = passed[:, 2 * k] + passed[:, 2 * k + 1]
-    zeros, ones = passed[:, 2::2][:, :255], passed[:, 3::2][:, :255]
+def weigh(zeros: np.ndarray, ones: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weight of a node's own estimate against the nodes ``below`` it, and the log probability of both mixed."""
     own = block_probability(zeros, ones)
-    parent = np.where(depth > 0, find(((depth - 1) << 56) | (context & ((1 << (8 * np.maximum(depth - 1, 0))) - 1))), -1)
-    below, rest_zeros, rest_ones = np.zeros_like(own), zeros.copy(), ones.copy()
-    has_children, keep = np.zeros(len(names), bool), np.ones_like(own)
-    for level in range(int(depth.max()), -1, -1):
-        at = np.flatnonzero(depth == level)
-        # What follows longer contexts too rare for a node counts as one more node below.
-        deeper = below[at] + block_probability(rest_zeros[at], rest_ones[at])
-        weight = 1 / (1 + np.exp(np.clip(deeper - own[at], -700, 700)))
-        weight[~has_children[at]] = 1
-        keep[at] = weight
-        mixed = np.where(has_children[at][:, None], np.logaddexp(own[at], deeper) - np.log(2), own[at])
-        if level:
-            np.add.at(below, parent[at], mixed)
-            np.add.at(rest_zeros, parent[at], -zeros[at])
-            np.add.at(rest_ones, parent[at], -ones[at])
-            has_children[parent[at]] = True
-    # From the root down: what shorter contexts have said, and the weight left for this one.
+    return 1 / (1 + np.exp(np.clip(below - own, -700, 700))), np.logaddexp(own, below) - np.log(2)
+
+
+@dataclass
+class Level:
+    """Nodes of one depth: the context above a byte that holds the choice, 1 to 255.
+
+    ``up`` has the node of each entry one level deeper."""
+
+    node: np.ndarray
+    up: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    keep: np.ndarray
+    mixed: np.ndarray
+
+
+def mask(depth: int) -> int:
+    """Bits of a node that are left at this depth."""
+    return (1 << (8 * (depth + 1))) - 1
+
+
+def levels(grams: np.ndarray, n: np.ndarray, i: int) -> list[Level]:
+    """Nodes of choice ``i`` of a byte, from the full depth up to `SHARED`."""
+    symbol, bit = grams & 255, (grams >> (7 - i)) & 1
+    node, up = np.unique((grams - symbol) | ((256 | symbol) >> (8 - i)), return_inverse=True)
+    zeros, ones = np.bincount(up, n * (1 - bit), len(node)), np.bincount(up, n * bit, len(node))
+    out = [Level(node, up, zeros, ones, np.ones(len(node)), block_probability(zeros, ones))]
+    for depth in range(DEPTH - 1, SHARED - 1, -1):
+        last = out[-1]
+        node, up = np.unique(last.node & mask(depth), return_inverse=True)
+        zeros, ones, below = (np.bincount(up, x, len(node)) for x in (last.zeros, last.ones, last.mixed))
+        out.append(Level(node, up, zeros, ones, *weigh(zeros, ones, below)))
+    return out
+
+
+def hand_down(said, left, keep, zeros, ones, seen):
+    """What a node and those above it say of a choice, and the weight left for the node below.
+
+    A node below that training texts never reached (not ``seen``) has nothing
+    to say, so all weight stays with this one."""
     estimate = (ones + 0.5) / (zeros + ones + 1)
-    said, left, choice = np.zeros_like(own), np.ones_like(own), np.zeros_like(own)
-    for level in range(int(depth.max()) + 1):
-        at = np.flatnonzero(depth == level)
-        if level:
-            up = parent[at]
-            said[at] = said[up] + left[up] * keep[up] * estimate[up]
-            left[at] = left[up] * (1 - keep[up])
-        choice[at] = said[at] + left[at] * estimate[at]
-    scores = np.zeros((len(names), 512))
-    for k in range(1, 256):
-        scores[:, 2 * k] = scores[:, k] + np.log10(1 - choice[:, k - 1])
-        scores[:, 2 * k + 1] = scores[:, k] + np.log10(choice[:, k - 1])
-    following = np.zeros((len(names), 256), np.int32)
-    longer = (context[:, None] << 8) | np.arange(256)
-    for length in range(1, int(depth.max()) + 1):
-        found = find((np.int64(length) << 56) | (longer & ((1 << (8 * length)) - 1)))
-        fits = (found >= 0) & (depth[:, None] + 1 >= length)
-        following[fits] = found[fits]
-    return Model(scores[:, 256:].astype(np.float32), following, int(following[0, SPACE]))
-
-
-def learn(counts: DataFrame, contexts: int = CONTEXTS) -> Model:
-    """Model of the words in ``counts(word, n)``; without any, every byte is equally likely."""
-    grams = count_contexts(counts)
-    total = grams.where("depth = 0").agg(F.sum("total")).first()[0] or 0
-    # At each depth, no more than `contexts` contexts can have this many bytes.
-    nodes = grams.where(F.col("total") >= total / contexts).toArrow().to_pandas() if total else []
-    table = np.zeros((max(1, len(nodes)), 256))
-    if not len(nodes):
-        return build(np.zeros(1, np.int64), np.zeros(1, np.int64), table)
-    for i, symbols in enumerate(nodes["symbols"]):
-        table[i, [s["symbol"] for s in symbols]] = [s["n"] for s in symbols]
-    return build(nodes["depth"].to_numpy(np.int64), nodes["context"].to_numpy(np.int64), table)
+    return said + left * estimate * (keep * seen + 1 - seen), left * (1 - keep) * seen
+
+
+def score_grams(grams: DataFrame) -> DataFrame:
+    """``(gram, n, score)`` of ``grams(gram, n)``: log10 probability of the byte after its context.
+
+    Grams with ``n`` = 0 are scored but teach nothing."""
+    blocks = max(1, grams.count() // BLOCK_GRAMS)
+    block_of = lambda name: F.pmod(F.xxhash64(F.shiftright(name, 8).bitwiseAND(mask(SHARED - 1))), F.lit(blocks)).alias("block")
+    dealt = grams.select("gram", "n", block_of("gram"))
+    node = "node long, zeros double, ones double, keep double, mixed double"
+
+    def weigh_block(block: pa.Table) -> pa.Table:
+        tops = [levels(block["gram"].to_numpy(), block["n"].to_numpy(), i)[-1] for i in range(8)]
+        names = ["node", "zeros", "ones", "keep", "mixed"]
+        return pa.table({name: np.concatenate([getattr(top, name) for top in tops]) for name in names})
+
+    def weigh_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            zeros, ones, below = (batch[x].to_numpy() for x in ("zeros", "ones", "below"))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *map(pa.array, weigh(zeros, ones, below))], ["node", "zeros", "ones", "keep", "mixed"])
+
+    above = [dealt.groupBy("block").applyInArrow(weigh_block, node).checkpoint()]
+    for depth in range(SHARED - 1, -1, -1):
+        sums = above[-1].groupBy(F.col("node").bitwiseAND(mask(depth)).alias("node"))
+        sums = sums.agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("mixed").alias("below"))
+        above.append(sums.mapInArrow(weigh_rows, node).checkpoint())
+    # From the root down: what shorter contexts have said, and the weight left for this one.
+    down = above.pop().select("node", "zeros", "ones", "keep", F.lit(0.0).alias("said"), F.lit(1.0).alias("left"))
+    for depth in range(SHARED):
+        up = down.select(F.col("node").alias("up"), *[F.col(c).alias(f"up_{c}") for c in down.columns[1:]])
+        lower = above.pop().withColumn("up", F.col("node").bitwiseAND(mask(depth)))
+        seen = (F.col("zeros") + F.col("ones") > 0).cast("double")
+        said, left = hand_down(*[F.col(f"up_{c}") for c in ("said", "left", "keep", "zeros", "ones")], seen)
+        down = lower.join(up, "up").select("node", "zeros", "ones", "keep", said.alias("said"), left.alias("left"))
+
+    def score_block(block: pa.Table, top: pa.Table) -> pa.Table:
+        grams, n = block["gram"].to_numpy(), block["n"].to_numpy()
+        order = np.argsort(top["node"].to_numpy())
+        names, all_said, all_left = (top[c].to_numpy()[order] for c in ("node", "said", "left"))
+        score = np.zeros(len(grams))
+        for i in range(8):
+            tree = levels(grams, n, i)
+            at = np.searchsorted(names, tree[-1].node)
+            said, left = all_said[at], all_left[at]
+            for upper, lower in zip(tree[:0:-1], tree[-2::-1], strict=True):
+                seen = (lower.zeros + lower.ones > 0).astype(float)
+                said, left = hand_down(*[x[upper.up] for x in (said, left, upper.keep, upper.zeros, upper.ones)], seen)
+            last = tree[0]
+            one = (said + left * (last.ones + 0.5) / (last.zeros + last.ones + 1))[last.up]
+            score += np.log10(np.where((grams >> (7 - i)) & 1, one, 1 - one))
+        return pa.table({"gram": grams, "n": n, "score": score})
+
+    tops = down.select("node", "said", "left", block_of("node"))
+    return dealt.groupBy("block").cogroup(tops.groupBy("block")).applyInArrow(score_block, "gram long, n long, score double")
+
+
+def find(names: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the wanted values in sorted ``names``, and which of them are there."""
+    if not len(names):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(names, wanted), len(names) - 1)
+    return at, names[at] == wanted
+
+
+def most_frequent(grams: DataFrame, most: int) -> Column:
+    """Condition for the grams with the highest ``n``, no more than ``most`` of them."""
+    size = F.floor(F.log2("n") * 16)
+    limit = None
+    for row in sorted(grams.where("n > 0").groupBy(size.alias("size")).count().collect(), reverse=True):
+        most -= row["count"]
+        if most < 0:
+            break
+        limit = row["size"]
+    return F.lit(False) if limit is None else (F.col("n") > 0) & (size >= limit)
 
 
 def score_texts(df: DataFrame) -> DataFrame:
@@ -205,52 +246,60 @@ def score_texts(df: DataFrame) -> DataFrame:
     ``n_known`` (those that occur in training texts), ``train_tokens``,
     ``base_score`` (add-one word frequencies), ``score`` (log10 probability by
     context-tree weighting) and ``bits_per_byte``, the code length for each
-    byte of the words and their ends.  Null texts count as empty: only their
-    end is scored.
+    byte of the text and its end.  Null texts count as empty: only their end is
+    scored.
     """
     ensure_checkpoint_dir(df.sparkSession)
     context = df.sparkSession.sparkContext
     counts = count_words(df).checkpoint()
     total = counts.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    model = learn(counts)
     base = float(np.log10(total.tokens + total.words + 1))
-
-    def add_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.score(batch["word"].to_pylist()))], ["word", "n", "score"])
-
-    words = counts.mapInArrow(add_scores, "word binary, n long, score double")
     often = max(2, total.tokens // FREQUENT + 1)
-    frequent = words.where((F.col("n") >= often) | (F.col("word") == b"\n")).toArrow().to_pandas()
+    frequent = counts.where((F.col("n") >= often) | (F.col("word") == b"\n")).toArrow().to_pandas()
     hashes = Texts(frequent["word"].tolist(), Hasher())
     order = np.argsort(hashes.hashes)
     known = frequent[frequent["word"] != b"\n"].iloc[order]
-    end = frequent[frequent["word"] == b"\n"]
-    end_n, end_score = (int(end["n"].iloc[0]), float(end["score"].iloc[0])) if len(end) else (0, 0.0)
-    head = context.broadcast((hashes.hashes[order], known["n"].to_numpy(np.int64), known["score"].to_numpy(float)))
+    end_n = int(frequent.loc[frequent["word"] == b"\n", "n"].sum())
+    grams = score_grams(count_grams(df).checkpoint()).checkpoint()
+    in_head = most_frequent(grams, HEAD)
+    table = grams.where(in_head).select("gram", "score").toArrow()
+    by_gram = np.argsort(table["gram"].to_numpy())
+    head = context.broadcast(
+        (hashes.hashes[order], known["n"].to_numpy(np.int64), table["gram"].to_numpy()[by_gram], table["score"].to_numpy()[by_gram])
+    )
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, (names, n, score) = Hasher(), head.value
+        hasher, (names, n, known_grams, score) = Hasher(), head.value
         for batch in batches:
-            for start, texts in in_chunks(batch["text"].to_pylist()):
+            for start, texts in in_chunks(batch["text"].to_pylist(), 4 << 20):
                 t = Texts([x.lower() for x in texts], hasher)
-                at = np.minimum(np.searchsorted(names, t.hashes), max(len(names) - 1, 0))
-                hit = names[at] == t.hashes if len(names) else np.zeros(len(at), bool)
+                at, hit = find(names, t.hashes)
                 owner = np.repeat(np.arange(len(texts)), np.diff(t.first))
-                total_of = lambda x: np.bincount(owner[hit], x[at[hit]] if len(x) else None, len(texts))
                 miss = np.flatnonzero(~hit)
                 rare = [t.buffer[a:b] for a, b in zip(t.starts[miss].tolist(), t.ends[miss].tolist(), strict=True)]
-                offsets = np.searchsorted(owner[miss], np.arange(len(texts) + 1)).astype(np.int32)
+                sizes = np.array([len(x) + 1 for x in texts])
+                found, place = np.unique(grams_of(texts), return_inverse=True)
+                gram_at, gram_hit = find(known_grams, found)
+                scores = np.zeros(len(found))
+                scores[gram_hit] = score[gram_at[gram_hit]]
+                gram_miss = np.flatnonzero(~gram_hit[place])
+                rare_grams = (found[place[gram_miss]] | GRAM_KEY).astype(">i8").tobytes()
+                keys = pa.concat_arrays(
+                    [pa.array(rare, pa.binary()), pa.FixedSizeBinaryArray.from_buffers(pa.binary(8), len(gram_miss), [None, pa.py_buffer(rare_grams)]).cast(pa.binary())]
+                )
+                owners = np.concatenate([owner[miss], np.repeat(np.arange(len(texts)), sizes)[gram_miss]])
+                by_owner = np.argsort(owners, kind="stable")
+                offsets = np.searchsorted(owners[by_owner], np.arange(len(texts) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"].slice(start, len(texts)),
                         batch["learn"].slice(start, len(texts)),
                         pa.array(np.diff(t.first) + 1),
                         pa.array(np.bincount(owner[hit], minlength=len(texts)) + int(end_n > 0)),
-                        pa.array(total_of(np.log10(n + 1.0)) + np.log10(end_n + 1)),
-                        pa.array(total_of(score) + end_score),
-                        pa.array(np.bincount(owner, t.ends - t.starts + 1, len(texts)) + 1.0),
-                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(rare, pa.binary())),
+                        pa.array(np.bincount(owner[hit], np.log10(n[at[hit]] + 1.0), len(texts)) + np.log10(end_n + 1)),
+                        pa.array(np.add.reduceat(scores[place], np.cumsum(sizes) - sizes)),
+                        pa.array(sizes.astype(float)),
+                        pa.ListArray.from_arrays(pa.array(offsets), keys.take(pa.array(by_owner))),
                     ],
                     ["doc_id", "learn", "n_tokens", "n_known", "base", "score", "bytes", "rare"],
                 )
@@ -258,13 +307,15 @@ def score_texts(df: DataFrame) -> DataFrame:
     looked_up = df.select("doc_id", "learn", "text").mapInArrow(
         look_up, "doc_id long, learn boolean, n_tokens long, n_known long, base double, score double, bytes double, rare array<binary>"
     )
-    # The first row of a text carries its sums, the others only a rare word each.
+    # The first row of a text carries its sums, the others only a rare word or gram each.
     first = F.coalesce(F.col("at"), F.lit(0)) == 0
     sums = ["n_tokens", "n_known", "base", "score", "bytes"]
     rows = looked_up.select("doc_id", "learn", *sums, F.posexplode_outer("rare").alias("at", "word")).select(
         "doc_id", "learn", "word", *[F.when(first, F.col(c)).alias(c) for c in sums]
     )
-    rare = words.where((F.col("n") < often) & (F.col("word") != b"\n")).select("word", F.col("n").alias("its_n"), F.col("score").alias("its_score"))
+    rare = counts.where((F.col("n") < often) & (F.col("word") != b"\n")).select("word", F.col("n").alias("its_n"), F.lit(None).cast("double").alias("its_score"))
+    rare_grams = grams.where(~F.coalesce(in_head, F.lit(False))).select(F.unhex(F.hex(F.col("gram").bitwiseOR(GRAM_KEY))), F.lit(None).cast("long"), "score")
+    rare = rare.union(rare_grams)
     totals = rows.join(rare, "word", "left").groupBy("doc_id", "learn").agg(
         F.sum("n_tokens").alias("n_tokens"),
         (F.sum("n_known") + F.coalesce(F.sum(F.when(F.col("its_n") > 0, 1)), F.lit(0))).alias("n_known"),
