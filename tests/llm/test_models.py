@@ -41,6 +41,12 @@ def test_rare_contexts_count_in_a_large_corpus(spark):
     assert got[901].score > got[902].score + 3
 
 
+def test_word_order_changes_the_score(spark):
+    rows = [(1, "one two three four five " * 40, True), (2, "one two three four five", False), (3, "four one three two five", False)]
+    got = text_scores(spark, rows)
+    assert got[2].score > got[3].score + 1
+
+
 def test_text_scores_match_their_definition(spark):
     rows = [(1, "The cat the CAT", True), (2, "the dog", True), (3, "a new\tcat", False), (4, "", False), (5, None, True), (6, " \n ", True)]
     got = {r.doc_id: r for r in ctw.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean")).collect()}

@@ -35,7 +35,7 @@ FOLDS, HELD_OUT = 7, 2
 # Ends a text and stands before its first byte; UTF-8 never has this byte.
 END = b"\xff"
 # Grams that a task holds before it passes them on, and grams weighed together.
-HELD_GRAMS, BLOCK_GRAMS = 1 << 21, 1 << 17
+HELD_GRAMS, BLOCK_GRAMS = 3 << 19, 1 << 17
 # Put before a gram, a space tells its eight bytes from any word.
 GRAM_KEY = 32 << 56
 
@@ -89,7 +89,7 @@ def count_grams(df: DataFrame) -> DataFrame:
         held = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             learn = batch["learn"].to_numpy(zero_copy_only=False)
-            for start, texts in in_chunks(batch["text"].to_pylist(), 8 << 20):
+            for start, texts in in_chunks(batch["text"].to_pylist(), 4 << 20):
                 for used in (True, False):
                     part = [t for t, x in zip(texts, learn[start:], strict=False) if x == used]
                     if part:
@@ -271,7 +271,7 @@ def score_texts(df: DataFrame) -> DataFrame:
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, (names, n, known_grams, score) = Hasher(), head.value
         for batch in batches:
-            for start, texts in in_chunks(batch["text"].to_pylist(), 4 << 20):
+            for start, texts in in_chunks(batch["text"].to_pylist(), 2 << 20):
                 t = Texts([x.lower() for x in texts], hasher)
                 at, hit = find(names, t.hashes)
                 owner = np.repeat(np.arange(len(texts)), np.diff(t.first))
