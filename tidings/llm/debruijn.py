@@ -1,10 +1,11 @@
-"""Removal of repeated passages through a compacted de Bruijn graph of words.
-
-Runs of 20 words are the edges of the graph.  Runs of edges without a branch
-are compacted to single paths (see `tidings.llm.paths`); joins on their hashes
-find paths that repeat, and the coordinates of their first occurrence decide
-which copy stays.  Around a branch, where a passage starts or ends, one anchor
-has several paths; there the edges are compared one by one in the same way.
+"""Removal of repeated passages by the edges of a de Bruijn graph of words.
+
+Runs of 20 words are the edges of the graph.  The graph itself is not built:
+neighbouring edges of a text that share an anchor form one path (see
+`tidings.llm.paths`), whether or not the graph branches there.  Joins on the
+hashes of paths find those that repeat, and the coordinates of their first
+occurrence decide which copy stays.  Where one anchor has several paths, as
+where a passage starts or ends, edges are compared one by one in the same way.
 """
 
 from __future__ import annotations
