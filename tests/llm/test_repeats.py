@@ -55,11 +55,26 @@ def test_bytes_of_all_copies_go(spark, block_paths, monkeypatch):
             if counts[d[k : k + length]] > 1:
                 cut[k : k + length] = [True] * length
         want[i] = bytes(b for b, c in zip(d, cut) if not c).decode("utf-8", "ignore")
-    df = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, _spans string")
-    df = df.withColumnRenamed("_spans", "source")
+    df = spark.createDataFrame([(i, t, "s", -i, "r") for i, t in rows], "doc_id long, text string, spans string, _id long, row string")
     got = bwt.remove_repeats(df, Windows(length=length, gram=5, of_bytes=True))
     assert got.columns == df.columns
     assert {r.doc_id: r.text or "" for r in got.collect()} == want
+    assert {(r.spans, r._id + r.doc_id, r.row) for r in got.collect()} == {("s", 0, "r")}
+
+
+def test_repeated_runs_of_few_words_stay(spark):
+    many, few = " ".join(f"w{i}" for i in range(30)), "a-very-long-word-that-stands-here-in-two-texts and another"
+    rows = [(1, f"{many}; one, {few}!"), (2, f"{few}? {many}: two"), (2, None)]
+    got = bwt.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), Windows(length=40, gram=10, of_bytes=True), least_words=20)
+    assert {r.text for r in got.collect()} == {f"; one, {few}!", f"{few}? : two", None}
+
+
+def test_texts_that_share_an_id(spark):
+    passage = " ".join(f"w{i}" for i in range(25))
+    df = spark.createDataFrame([(1, f"{passage} one"), (2, "short"), (2, f"a longer start {passage} two"), (2, "short")], "doc_id long, text string")
+    assert sorted((r.n_words, r.n_removed) for r in debruijn.remove_repeats(df).collect()) == [(1, 0), (1, 0), (26, 0), (29, 25)]
+    got = bwt.remove_repeats(df, Windows(length=40, gram=10, of_bytes=True))
+    assert sorted(r.text for r in got.collect()) == ["a longer start two", "one", "short", "short"]
 
 
 def test_empty_tables_and_null_ids(spark):

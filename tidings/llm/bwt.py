@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm.inputs import narrow, read
-from tidings.llm.paths import Chunk, Windows, anchor_table, covered, edges, listed, paths, repeated_anchors, scan
+from tidings.llm.paths import Chunk, Windows, anchor_table, covered, edges, id_type, listed, named_texts, paths, repeated_anchors, scan, text_name
 from tidings.session import work_partitions
 
 # The longer the anchor, the fewer texts share one by chance or by a short common line.
@@ -117,7 +117,7 @@ def path_strings(df: DataFrame, kind: Windows, table: np.ndarray) -> DataFrame:
             "owner": chunk.owner[first], "anchor": chunk.anchors[kept], "key_a": key_a, "key_b": key_b, "at": chunk.position(first), "string": strings,
         }
 
-    return scan(df, kind, make, "doc_id long, anchor long, key_a long, key_b long, at long, string binary")
+    return scan(df, kind, make, "anchor long, key_a long, key_b long, at long, string binary")
 
 
 def repeated_spans(df: DataFrame, kind: Windows = STRING) -> DataFrame:
@@ -147,7 +147,7 @@ def repeated_spans(df: DataFrame, kind: Windows = STRING) -> DataFrame:
         # Searching takes long for the bytes it reads, so blocks are spread over more tasks than their size asks for.
         block = F.pmod(F.xxhash64("anchor"), F.lit(blocks)).alias("block")
         dealt = strings.select("doc_id", "at", "string", block).repartition(min(blocks, 4 * work_partitions(df.sparkSession)), "block")
-        spans = spans.union(dealt.groupBy("block").applyInArrow(search, "doc_id long, at long, end long"))
+        spans = spans.union(dealt.groupBy("block").applyInArrow(search, f"doc_id {id_type(df)}, at long, end long"))
     crowded = anchors.where(F.col("paths") > BLOCK_PATHS)
     if crowded.head(1):
         single = edges(df, kind, anchor_table(crowded))
@@ -157,43 +157,48 @@ def repeated_spans(df: DataFrame, kind: Windows = STRING) -> DataFrame:
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("at", "end")).alias("spans"))
 
 
-def cut(text: str | None, ranges: pa.StructScalar) -> tuple[bytes, bytes, int]:
-    """The text's bytes, what is left without the ranges, and how many runs were cut out."""
+def cut(text: str | None, ranges: pa.StructScalar, least_words: int = 0) -> tuple[bytes, bytes, int]:
+    """The text's bytes, what is left without the ranges, and how many runs were cut out.
+
+    Runs of fewer than ``least_words`` words stay."""
     data, runs = (text or "").encode(), []
     if ranges.is_valid:
         runs = covered(np.stack([ranges.values.field(0).to_numpy(), ranges.values.field(1).to_numpy()], 1), len(data)).tolist()
+        if least_words:
+            pairs = zip(runs[::2], runs[1::2], strict=True)
+            runs = [end for a, b in pairs if len(data[a:b].split()) >= least_words for end in (a, b)]
     around = [0, *runs, len(data)]
     return data, b"".join([data[a:b] for a, b in zip(around[::2], around[1::2], strict=True)]), len(runs) // 2
 
 
-def remove_repeats(df: DataFrame, kind: Windows = STRING) -> DataFrame:
+def remove_repeats(df: DataFrame, kind: Windows = STRING, least_words: int = 0) -> DataFrame:
     """Drop every byte of column ``text`` that lies in a string occurring more than once.
 
     Strings are ``kind.length`` bytes of UTF-8 inside one text; no copy stays,
-    and all are judged on the given texts.  The result has the columns and rows
-    of ``df``; a character that a cut splits is dropped whole.  A null text
-    stays null; a row with a null ``doc_id`` stays whole and is compared with
-    nothing.
+    and all are judged on the given texts.  With ``least_words``, repeated runs
+    of fewer words stay.  The result has the columns and rows of ``df``,
+    whatever their names; a character that a cut splits is dropped whole.  A
+    null text stays null; a row with a null ``doc_id`` stays whole and is
+    compared with nothing.  Rows may share an id; each is a text of its own.
     """
-    joined = _with_spans(df, kind)
     names, place = df.columns, df.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(batch.column(place), batch["_spans"], strict=True)
-            texts = [cut(t.as_py(), r)[1].decode("utf-8", "ignore") if r.is_valid else t.as_py() for t, r in pairs]
-            columns = batch.columns[: len(names)]
+            columns = batch["row"].flatten()
+            pairs = zip(columns[place], batch["spans"], strict=True)
+            texts = [cut(t.as_py(), r, least_words)[1].decode("utf-8", "ignore") if r.is_valid else t.as_py() for t, r in pairs]
             columns[place] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    return joined.mapInArrow(run, df.schema)
+    return _with_spans(df, kind).mapInArrow(run, df.schema)
 
 
 def _with_spans(df: DataFrame, kind: Windows) -> DataFrame:
-    """``df`` with its repeated spans as the last column."""
-    spans = repeated_spans(df.select("doc_id", "text").where("doc_id is not null"), kind)
-    spans = spans.select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
-    return df.join(spans, df["doc_id"] == spans["_id"], "left").drop("_id")
+    """Every row of ``df`` as a struct ``row``, beside its repeated ``spans``."""
+    spans = repeated_spans(named_texts(df), kind)
+    name = text_name(F.col("row.doc_id"), F.col("row.text"))
+    return df.select(F.struct(*df.columns).alias("row")).join(spans, name == F.col("doc_id"), "left").select("row", "spans")
 
 
 def deduplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,13 +208,14 @@ def deduplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, ranges in zip(batch["text"], batch["_spans"], strict=True):
+            doc_id, texts = batch["row"].flatten()
+            for text, ranges in zip(texts, batch["spans"], strict=True):
                 data, kept, runs = cut(text.as_py(), ranges)
                 rows.append((len(data), len(data) - len(kept), runs, hashlib.sha256(kept).hexdigest()))
             columns = zip(*rows, strict=True) if rows else ((), (), (), ())
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *[pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]],
+                [doc_id, *[pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"],
             )
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm.inputs import narrow, read
-from tidings.llm.paths import Windows, anchor_table, branches, covered, edges, paths, repeated_anchors
+from tidings.llm.paths import Windows, anchor_table, branches, covered, edges, named_texts, paths, repeated_anchors, text_name
 
 PASSAGE = Windows(length=20, gram=6)
 
@@ -49,9 +49,10 @@ def remove_repeats(df: DataFrame, kind: Windows = PASSAGE) -> DataFrame:
     the given texts.  Returns ``doc_id``, ``n_words``, ``n_removed`` and
     ``kept``, the words that stay, joined by spaces.  The first copy of a
     passage always stays.  A null text has no words; a text with a null id
-    stays whole and is compared with nothing.
+    stays whole and is compared with nothing.  Where different texts share an
+    id, either may count as the earlier one; equal ones count as one text.
     """
-    spans = repeated_spans(df.where("doc_id is not null"), kind)
+    spans = repeated_spans(named_texts(df), kind).withColumnRenamed("doc_id", "name")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,7 +71,7 @@ def remove_repeats(df: DataFrame, kind: Windows = PASSAGE) -> DataFrame:
                 ["doc_id", "n_words", "n_removed", "kept"],
             )
 
-    rows = df.select("doc_id", "text").join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    rows = df.select("doc_id", "text").join(spans, text_name(F.col("doc_id"), F.col("text")) == F.col("name"), "left").select("doc_id", "text", "spans")
     return rows.mapInArrow(run, "doc_id long, n_words long, n_removed long, kept string")
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.llm.words import Hasher, Texts, in_chunks, mixed, windows
@@ -88,8 +88,8 @@ class Chunk:
         return tuple(self.hasher.run(s, start, end).view(np.int64) for s in (self.sums, self.other_sums))
 
 
-def scan(df: DataFrame, kind: Windows, make: Callable[[Chunk, list[bytes]], dict[str, np.ndarray]], schema: str) -> DataFrame:
-    """Rows made from each chunk of ``df(doc_id, text)``; column ``owner`` of ``make`` becomes ``doc_id``."""
+def scan(df: DataFrame, kind: Windows, make: Callable[[Chunk, list[bytes]], dict[str, np.ndarray]], schema: str, with_id: bool = True) -> DataFrame:
+    """Rows made from each chunk of ``df(doc_id, text)``; column ``owner`` of ``make`` becomes ``doc_id``, of the same type as in ``df``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher(separators=b"" if kind.of_bytes else b" \t\n\v\f\r")
@@ -100,7 +100,22 @@ def scan(df: DataFrame, kind: Windows, make: Callable[[Chunk, list[bytes]], dict
                     columns = {"doc_id": batch["doc_id"].take(pa.array(columns.pop("owner") + start))} | columns
                 yield pa.RecordBatch.from_pydict(columns)
 
-    return df.select("doc_id", "text").mapInArrow(run, schema)
+    return df.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type(df)}, {schema}" if with_id else schema)
+
+
+def id_type(df: DataFrame) -> str:
+    """The type of ``doc_id``, as Spark writes it."""
+    return df.schema["doc_id"].dataType.simpleString()
+
+
+def named_texts(df: DataFrame) -> DataFrame:
+    """``(doc_id, text)`` for the search: ids also hold the text's hash, so texts that share an id stay apart."""
+    return df.where("doc_id is not null").select(text_name(df["doc_id"], df["text"]).alias("doc_id"), "text")
+
+
+def text_name(doc_id: Column, text: Column) -> Column:
+    """What tells a text from all others: its id and its hash."""
+    return F.struct(doc_id.alias("id"), F.xxhash64(text).alias("text"))
 
 
 def anchor_table(anchors: DataFrame) -> np.ndarray:
@@ -128,7 +143,7 @@ def repeated_anchors(df: DataFrame, kind: Windows) -> np.ndarray:
         anchors, n = np.unique(chunk.anchors, return_counts=True)
         return {"anchor": anchors, "n": n}
 
-    counts = scan(df, kind, count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    counts = scan(df, kind, count, "anchor long, n long", with_id=False).groupBy("anchor").agg(F.sum("n").alias("n"))
     return anchor_table(counts.where("n > 1"))
 
 
@@ -143,7 +158,7 @@ def paths(df: DataFrame, kind: Windows, table: np.ndarray) -> DataFrame:
         key_a, key_b = chunk.keys(start, start + n + kind.length - 1)
         return {"owner": chunk.owner[first], "anchor": chunk.anchors[kept], "key_a": key_a, "key_b": key_b, "at": chunk.position(first), "n": n}
 
-    return scan(df, kind, make, "doc_id long, anchor long, key_a long, key_b long, at long, n long")
+    return scan(df, kind, make, "anchor long, key_a long, key_b long, at long, n long")
 
 
 def branches(found: DataFrame) -> DataFrame:
@@ -162,7 +177,7 @@ def edges(df: DataFrame, kind: Windows, table: np.ndarray) -> DataFrame:
         key_a, key_b = chunk.keys(start, start + kind.length)
         return {"owner": chunk.owner[kept], "key_a": key_a, "key_b": key_b, "at": chunk.position(kept)}
 
-    return scan(df, kind, make, "doc_id long, key_a long, key_b long, at long")
+    return scan(df, kind, make, "key_a long, key_b long, at long")
 
 
 def covered(spans, size: int) -> np.ndarray:
