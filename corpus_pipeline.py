@@ -15,8 +15,14 @@ from pyspark.sql import functions as F
 
 from tidings.llm import bpe, bwt, decontaminate, jaccard, toxicity
 from tidings.llm.inputs import read
+from tidings.llm.paths import Windows
 from tidings.session import ensure_checkpoint_dir
 
+# A repeated passage has at least so many words.  The search looks for repeated strings of bytes,
+# short enough to lie inside any such passage.
+PASSAGE_WORDS = 50
+PASSAGE_BYTES = Windows(length=200, gram=100, of_bytes=True)
+
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the ids in ``dropped(doc_id)``."""
@@ -34,8 +40,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the long byte strings that occur more than once."""
-    return bwt.remove_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Documents without the passages of `PASSAGE_WORDS` or more words that occur more than once."""
+    return bwt.remove_repeats(docs, PASSAGE_BYTES, PASSAGE_WORDS).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
