@@ -57,3 +57,12 @@ def test_titles_encode_and_unknown_rate(spark, tiny_dir):
     assert all(r.unk_rate is None or 0 <= r.unk_rate <= 1 for r in rates)
     assert sum(r.n_ids for r in rates) > 0
     assert tb.vocab(spark, tiny_dir).count() > 4
+
+
+def test_encoding_stops_at_the_limit():
+    pieces = {"a": 4, "ab": 5, "c": 6}
+    lengths = {"a": [2, 1], "c": [1]}
+    text = "abc ac?ab"
+    whole = vb._encode_text(text, pieces, lengths, 2)
+    assert whole == [5, 6, 4, 6, 2, 5]
+    assert all(vb._encode_text(text, pieces, lengths, 2, k) == whole[:k] for k in range(8))

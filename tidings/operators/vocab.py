@@ -34,10 +34,10 @@ class VocabularyTooLarge(ValueError):
     """The vocabulary exceeds the size that may be broadcast to executors."""
 
 
-def _encode_text(text: str, pieces: dict, lengths: dict, unk: int) -> list[int]:
+def _encode_text(text: str, pieces: dict, lengths: dict, unk: int, limit: int | None = None) -> list[int]:
     out: list[int] = []
     i, n = 0, len(text)
-    while i < n:
+    while i < n and (limit is None or len(out) < limit):
         for size in lengths.get(text[i], ()):
             if i + size <= n:
                 tid = pieces.get(text[i : i + size])
@@ -102,15 +102,18 @@ class Vocabulary:
         """The text of a special token, for templates (``<s>``, ``</s>``...)."""
         return self.specials.get(token_id)
 
-    def encode(self, text: Column) -> Column:
-        """Ids of a text column by greedy longest match (no end id); null stays null."""
+    def encode(self, text: Column, limit: int | None = None) -> Column:
+        """Ids of a text column by greedy longest match (no end id); null stays null.
+
+        With ``limit``, encoding stops after so many ids: a text that is cut
+        later is not read beyond the cut."""
         bc, unk = self._encode_bc, self.unk_id
 
         @F.pandas_udf(T.ArrayType(T.IntegerType()))
         def encode_udf(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             pieces, lengths = bc.value
             for s in batches:
-                yield pd.Series([None if t is None else _encode_text(t, pieces, lengths, unk) for t in s])
+                yield pd.Series([None if t is None else _encode_text(t, pieces, lengths, unk, limit) for t in s])
 
         return encode_udf(text)
 
@@ -160,8 +163,8 @@ def seq2seq_features(pairs: DataFrame, vocab: Vocabulary, max_source: int = 256,
     """Article ids cut to ``max_source`` and title ids (labels) cut to ``max_target``."""
     enc = spread_for_cpu(pairs).select(
         "line_id",
-        F.concat(vocab.encode(F.col("maintext")), F.array(F.lit(EOS_ID))).alias("_src"),
-        F.concat(vocab.encode(F.col("title")), F.array(F.lit(EOS_ID))).alias("_tgt"),
+        F.concat(vocab.encode(F.col("maintext"), max_source), F.array(F.lit(EOS_ID))).alias("_src"),
+        F.concat(vocab.encode(F.col("title"), max_target), F.array(F.lit(EOS_ID))).alias("_tgt"),
     )
     src = cut_with_end(F.col("_src"), max_source)
     return enc.select(
@@ -177,7 +180,7 @@ def causal_features(pairs: DataFrame, vocab: Vocabulary, max_length: int = 512,
     article therefore loses marker, title and end id.
     """
     text = F.concat(F.col("maintext"), F.lit("\n" + marker), F.col("title"))
-    full = F.concat(F.array(F.lit(BOS_ID)), vocab.encode(text), F.array(F.lit(EOS_ID)))
+    full = F.concat(F.array(F.lit(BOS_ID)), vocab.encode(text, max_length), F.array(F.lit(EOS_ID)))
     enc = spread_for_cpu(pairs).select("line_id", full.alias("_full"))
     ids = F.slice(F.col("_full"), 1, max_length)
     return enc.select("line_id", ids.alias("input_ids"), ones_like(ids).alias("attention_mask"),
