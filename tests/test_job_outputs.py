@@ -8,6 +8,7 @@ from tidings.plans import corpus, logs, requests, titlemodel
 from tidings.session import job_dir
 from tidings.sources import checkpoints
 from tidings.sources import tables as tb
+from tidings.sources.versions import last_version
 
 
 def test_eval_curves_are_csv_with_step_and_loss(spark, tiny_dir):
@@ -46,3 +47,26 @@ def test_current_articles_merge_into_the_stored_table(spark, tiny_dir, scratch):
     again = corpus.upsert_current_articles(spark, scratch)
     want = sorted(corpus.dedupe.current_articles(lines).select(merged.columns).collect(), key=str)
     assert sorted(merged.collect(), key=str) == want == sorted(again.collect(), key=str)
+
+
+def test_articles_whose_lines_are_gone_are_gone(spark, tiny_dir, scratch):
+    lines = tb.articles(spark, tiny_dir)
+    lines.write.parquet(f"{scratch}/news_articles.parquet")
+    corpus.upsert_current_articles(spark, scratch).count()
+    half = lines.where(F.col("line_id") % 2 == 0)
+    half.write.mode("overwrite").parquet(f"{scratch}/news_articles.parquet")
+    got = corpus.upsert_current_articles(spark, scratch)
+    assert sorted(got.collect(), key=str) == sorted(corpus.dedupe.current_articles(half).collect(), key=str)
+
+
+def test_article_table_takes_slices_and_outlives_a_stopped_write(spark, tiny_dir, scratch):
+    lines, path = tb.articles(spark, tiny_dir), f"{scratch}/table"
+    slices = [lines.where((F.col("line_id") >= a) & (F.col("line_id") < b)) for a, b in ((0, 30), (30, 31), (31, 10**9))]
+    for part in slices:
+        corpus.update_article_table(spark, path, part)
+        before = sorted(corpus.update_article_table(spark, path, part).collect(), key=str)
+        # A write that stopped: its rows are there, but were never published.
+        unpublished = (last_version(spark, path) + 1) % 2
+        part.limit(1).write.mode("overwrite").parquet(f"{path}/rows-{unpublished}")
+        assert sorted(corpus.update_article_table(spark, path, part).collect(), key=str) == before
+    assert before == sorted(corpus.dedupe.current_articles(lines).collect(), key=str)

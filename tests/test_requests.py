@@ -1,6 +1,7 @@
 import json
 
 import duckdb
+import pytest
 
 from tidings.plans import inference, requests
 from tidings.sources import jsonl
@@ -80,12 +81,15 @@ def test_text_lines_keep_file_order(spark, scratch):
 
 
 def test_text_after_the_first_object_is_malformed(spark):
-    # Invented lines: two objects, a list of them, and a stray end.
+    # Invented lines: two objects, a list of them, stray ends, and further keys behind the object.
     lines = ['{"id":1,"maintext":"a"}{"id":2,"maintext":"b"}', '{"id":1,"maintext":"a"},{"id":2,"maintext":"b"}',
-             '{"id":1,"maintext":"a"} x}', '{"id":1,"maintext":"a"}} {"id":2}', '{"id":1,"maintext":"{}}"}']
+             '{"id":1,"maintext":"a"} x}', '{"id":1,"maintext":"a"}} {"id":2}', '{"id":1,"maintext":"{}}"}',
+             '{"id":1,"maintext":"a"},"z":{"q":1}', '{"id":1,"maintext":"a"},"line":{"q":1}', '{"id":1,"maintext":"a"},"sum":{"q":1}',
+             '{"id":1,"maintext":"a"},"sum":1} {"x":{"id":1}', '{"id":1,"maintext":"a"},"sum":1}}']
     df = spark.createDataFrame([(i, "f", i, s) for i, s in enumerate(lines)], "line_id long, file_name string, line_no long, line string")
     status = {r.line_id: r.status for r in jsonl.classify_lines(df).collect()}
-    assert status == {0: "malformed", 1: "malformed", 2: "malformed", 3: "malformed", 4: "valid"}
+    assert status == {0: "malformed", 1: "malformed", 2: "malformed", 3: "malformed", 4: "valid", 5: "malformed",
+                      6: "malformed", 7: "malformed", 8: "malformed", 9: "malformed"}
 
 
 def test_part_files_sort_by_number(spark):
@@ -111,3 +115,7 @@ def test_files_in_titles_out_and_scored(spark, scratch, tiny_dir):
     assert [r.id for r in titles.orderBy("line_no").collect()] == ["1", "2", "3"]
     scores = evaluation.score_files(spark, f"{scratch}/gold.jsonl", f"{scratch}/out").collect()
     assert len(scores) == 1 and scores[0].n_pairs == 3 and 0 <= scores[0].rouge_1_f <= 1
+    with open(f"{scratch}/gold.jsonl", "a", encoding="utf-8") as f:
+        f.write('{"id": "left-out", "title": "x"}\n')
+    with pytest.raises(Exception, match="no prediction for id left-out"):
+        evaluation.score_files(spark, f"{scratch}/gold.jsonl", f"{scratch}/out").collect()

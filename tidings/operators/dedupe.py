@@ -101,18 +101,15 @@ def merge_current_articles(current: DataFrame, lines: DataFrame) -> DataFrame:
         .drop("_known")
     )
     delta = current_articles(fresh)
-    both = current.select(*CURRENT_COLUMNS).unionByName(delta.select(*CURRENT_COLUMNS))
-    return latest_by_key(
-        both,
-        ["id"],
+    # Only articles with new lines are put together anew; the texts of all others pass as they are.
+    counted = current.select("id", F.col("first_line_id").alias("_first"), F.col("n_lines").alias("_n"))
+    changed = delta.join(counted, "id", "left").select(
+        *CURRENT_COLUMNS[:5],
+        F.least("first_line_id", "_first").alias("first_line_id"),
         "last_line_id",
-        ["title", "maintext", "date_publish", "source_domain"],
-        [
-            F.min("first_line_id").alias("first_line_id"),
-            F.max("last_line_id").alias("last_line_id"),
-            F.sum("n_lines").alias("n_lines"),
-        ],
-    ).select(*CURRENT_COLUMNS)
+        (F.col("n_lines") + F.coalesce("_n", F.lit(0))).alias("n_lines"),
+    )
+    return current.select(*CURRENT_COLUMNS).join(delta.select("id"), "id", "left_anti").unionByName(changed)
 
 
 def reference_titles(corpus: DataFrame) -> DataFrame:

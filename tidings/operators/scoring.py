@@ -53,6 +53,18 @@ def rouge_pair_scores(corpus: DataFrame, preds: DataFrame) -> DataFrame:
     return scored.select("run_id", "id", *ROUGE_COLUMNS)
 
 
+def complete_pairs(references: DataFrame, predictions: DataFrame) -> DataFrame:
+    """``(id, reference, prediction)`` for every id of ``references(id, title)``.
+
+    ``predictions(id, title)`` may hold further ids, which are ignored; a null
+    title is an empty prediction.  The query fails, naming the id, if a
+    reference has no prediction: a submission that leaves out articles would
+    otherwise score better for it."""
+    found = predictions.select("id", F.coalesce("title", F.lit("")).alias("prediction"))
+    missing = F.raise_error(F.concat(F.lit("no prediction for id "), "id")).cast("string")
+    return references.join(found, "id", "left").select("id", F.col("title").alias("reference"), F.coalesce("prediction", missing).alias("prediction"))
+
+
 def corpus_means(scored: DataFrame, by: Sequence[str] = ("run_id",), columns: Sequence[str] = ROUGE_COLUMNS) -> DataFrame:
     """Unweighted means of per-pair scores, with ``n_pairs``, grouped by ``by``."""
     return scored.groupBy(*by).agg(

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tidings.operators import dedupe, profiling
 from tidings.session import job_dir
 from tidings.sources import tables as tb
+from tidings.sources.versions import last_version, publish, read_version
 from tidings.plans.sql_fragments import strip_sql, tokens_sql
 
 
@@ -33,25 +33,24 @@ def load_training_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_pairs(lines).select("line_id", "id", "title", "maintext")
 
 
+def update_article_table(spark: SparkSession, path: str, lines: DataFrame) -> DataFrame:
+    """Merge corpus lines into the table of current articles kept at ``path``, and return the table.
+
+    Lines that the table knows already change nothing, so a stopped or repeated
+    run does no harm."""
+    version = last_version(spark, path)
+    stored = read_version(spark, path, version) if version else dedupe.current_articles(lines.limit(0))
+    return publish(dedupe.merge_current_articles(stored, lines), path)
+
+
 def upsert_current_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per article id; a later line replaces an earlier one.
 
-    The table is kept below the job's folder, one version for each run.  A run
-    merges the lines that the last version does not know yet and writes the
-    next one, so a stopped run leaves the last version as it was."""
-    lines, path = tb.articles(spark, data_dir), f"{job_dir(spark, 'current_articles', data_dir)}/table"
-    try:
-        versions = spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        version, current = 1, dedupe.current_articles(lines)
-    else:
-        last = versions.agg(F.max("version")).first()[0]
-        stored = versions.where(F.col("version") == last).drop("version")
-        version, current = (last or 0) + 1, dedupe.merge_current_articles(stored, lines)
-    current.write.parquet(f"{path}/version={version}")
-    return spark.read.parquet(f"{path}/version={version}")
+    Builds the table that :func:`update_article_table` keeps up to date from
+    then on.  It follows from the given lines alone: articles of earlier runs
+    whose lines are gone are gone too."""
+    lines = dedupe.current_articles(tb.articles(spark, data_dir))
+    return publish(lines, f"{job_dir(spark, 'current_articles', data_dir)}/table")
 
 
 def corpus_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

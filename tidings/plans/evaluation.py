@@ -52,11 +52,22 @@ def score_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_submission(*_inputs(spark, data_dir))
 
 
-def score_files(spark: SparkSession, reference_path: str, prediction_path: str) -> DataFrame:
-    """Corpus-mean ROUGE of a JSON Lines submission against JSON Lines with the reference titles."""
+def score_file_pairs(spark: SparkSession, reference_path: str, prediction_path: str) -> DataFrame:
+    """ROUGE of every title of a JSON Lines submission against JSON Lines with the reference titles.
+
+    In both files the last line of an id counts.  Returns ``id``, ``reference``,
+    ``prediction`` and the nine scores; fails if a reference has no prediction."""
     predictions = jsonl.read_articles(spark, prediction_path).select(
         F.col("line_id").alias("pred_id"), F.lit("submission").alias("run_id"), "id", "title")
-    return scoring.score_submission(jsonl.read_articles(spark, reference_path), predictions)
+    references = dedupe.reference_titles(jsonl.read_articles(spark, reference_path)).select("id", "title")
+    return scoring.score_pairs(scoring.complete_pairs(references, dedupe.dedupe_predictions(predictions)))
+
+
+def score_files(spark: SparkSession, reference_path: str, prediction_path: str) -> DataFrame:
+    """Corpus-mean ROUGE of a JSON Lines submission against JSON Lines with the reference titles.
+
+    Fails if a reference has no prediction."""
+    return scoring.corpus_means(score_file_pairs(spark, reference_path, prediction_path), ())
 
 
 def score_submission_report(spark: SparkSession, data_dir: str) -> DataFrame:

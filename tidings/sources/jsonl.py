@@ -40,15 +40,17 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
 
     The parser stops after the first JSON value and ignores what follows it.
     Each line is therefore parsed as one field of an object that has another
-    field behind it: text after the line's own object breaks or hides that.
+    field behind it, a checksum of the line: text after the line's own object
+    breaks or hides that, or adds a third field.
     """
     cols = lines.columns
     staged = lines.select("*", strip(F.col(line)).alias("_text"))
-    staged = staged.select("*", F.try_parse_json(F.concat(F.lit('{"line":'), "_text", F.lit(',"end":1}'))).alias("_v"))
+    staged = staged.select("*", F.crc32(F.col("_text").cast("binary")).alias("_sum"))
+    staged = staged.select("*", F.try_parse_json(F.concat(F.lit('{"line":'), "_text", F.lit(',"sum":'), "_sum", F.lit("}"))).alias("_v"))
     staged = staged.select(
         "*",
         F.try_variant_get("_v", "$.line.id", "string").alias("_id"),
-        F.try_variant_get("_v", "$.end", "int").alias("_end"),
+        ((F.size(F.try_variant_get("_v", "$", "map<string,variant>")) == 2) & (F.try_variant_get("_v", "$.sum", "long") == F.col("_sum"))).alias("_alone"),
         F.try_variant_get("_v", "$.line.maintext", "variant").alias("_mtv"),
     )
     staged = staged.select(
@@ -60,7 +62,7 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     is_object = text.startswith("{") & text.endswith("}")
     status = (
         F.when(F.col(line).isNull() | (F.length(text) == 0), "blank")
-        .when(F.col("_end").isNull() | ~is_object, "malformed")
+        .when(~F.coalesce("_alone", F.lit(False)) | ~is_object, "malformed")
         .when(F.col("_id").isNull(), "missing_id")
         .when(F.col("_mt").isNull() | (F.col("_mt_type") != "STRING"), "missing_maintext")
         .otherwise("valid")
