@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidings.operators import dedupe, losses
 from tidings.sources import jsonl
 from tidings.sources import tables as tb
-from tidings.streaming import jobs
+from tidings.streaming import jobs, slices
 
 
 def slice_into(spark, df, folder, order, parts=3):
@@ -106,3 +106,54 @@ def test_generate_stream_writes_each_valid_line_once(spark, small_dir, scratch):
             inference.seq2seq_titles(jsonl.read_requests(lines), voc, cfg).collect()]
     assert len(got) == len({g[0] for g in got})
     assert sorted(got) == sorted(want)
+
+
+def test_slices_feed_a_stream_in_order_across_restarts(spark, small_dir, scratch):
+    log = tb.batch_losses(spark, small_dir)
+    for _ in range(2):
+        folder = slices.write_slices(log.repartition(4), scratch, "logged_at", "loss_id", 4)
+    parts = [spark.read.schema(tb.SCHEMAS["batch_losses"]).parquet(f"{folder}/slice-{k:06d}") for k in range(1, 5)]
+    rows = [sorted((r.logged_at, r.loss_id) for r in p.collect()) for p in parts]
+    assert sum(rows, []) == sorted((r.logged_at, r.loss_id) for r in log.collect())
+    assert max(map(len, rows)) - min(map(len, rows)) <= 1
+    seen = []
+
+    def take(batch, _):
+        seen.append(sorted((r.logged_at, r.loss_id) for r in batch.collect()))
+        if len(seen) == 2:
+            raise RuntimeError("stopped")
+
+    for _ in range(2):
+        query = slices.read_slices(spark, folder, tb.SCHEMAS["batch_losses"]).writeStream.foreachBatch(take).option(
+            "checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        except Exception as stopped:
+            assert "stopped" in str(stopped)
+    # The batch that failed comes again; all others come once, oldest first.
+    assert seen[1] == seen[2]
+    assert sum(seen[:1] + seen[2:], []) == sum(rows, [])
+
+
+def test_restart_slices_list_every_row(spark, tiny_dir):
+    got = slices.streaming_restart_slices(spark, tiny_dir, 3).groupBy("table_name").count().collect()
+    assert {r.table_name: r["count"] for r in got} == {n: tb.read_table(spark, tiny_dir, n).count() for n in slices.ARRIVAL}
+
+
+def test_titles_are_generated_for_changed_texts_only(spark, tiny_dir, scratch):
+    from tidings.operators.vocab import Vocabulary
+
+    # Made-up lines, (line, id, title, text), in the order in which they arrive.
+    batches = [[(1, "a", "t", "股市 上漲"), (5, "b", "t", "台北 下雨"), (2, None, "t", "x")], [(7, "a", "new title", "股市 上漲"), (4, "b", "t", "late")],
+               [(8, "b", "t", None), (9, "c", "t", "")], [(10, "b", "t", "台北 下雨"), (11, "a", "t", "other words")]]
+    schema = "line_id long, id string, title string, maintext string"
+    vocab, fitted = Vocabulary.from_table(tb.vocab(spark, tiny_dir)), spark.createDataFrame([], "prev int, token int, n long")
+    for k, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/in/{k}")
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/in/*")
+        jobs.refresh_titles_stream(stream, vocab, fitted, f"{scratch}/out", f"{scratch}/ck")
+        if k == 2:
+            assert {r.id for r in jobs.current_titles(spark, f"{scratch}/out").collect()} == {"a", "c"}
+    assert {(r.id, r.last_line_id) for r in jobs.current_titles(spark, f"{scratch}/out").collect()} == {("a", 11), ("b", 10), ("c", 9)}
+    made = jobs.read_outputs(spark, f"{scratch}/out", "titles", jobs.TITLE_SCHEMA).where("generated").collect()
+    assert sorted(r.last_line_id for r in made) == [1, 5, 9, 10, 11]

@@ -19,6 +19,7 @@ gives the same order under any partitioning, file layout or retry.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -115,11 +116,23 @@ def train_test_split(
     """
     keyed = pairs.withColumn("_h", seeded_hash(seed, key))
     ranked = global_rank(keyed, ["_h", key], hash_bucket(F.col("_h")), rank_col="split_pos")
-    n_test = F.ceil(F.col("_n") * F.lit(test_size))
+    n_test = share_of(F.col("_n"), test_size)
     out = ranked.withColumn("split", F.when(F.col("split_pos") < n_test, "test").otherwise("train"))
     return out.drop("_h", "_n")
 
 
+def share_of(n: Column, share: float) -> Column:
+    """``share * n``, rounded up.  Computed in decimals: as doubles, 0.1 * 70 is more than 7."""
+    return F.ceil(n * F.lit(Decimal(str(share))))
+
+
+def split_newest(df: DataFrame, key: str, share: float = 0.1) -> tuple[DataFrame, DataFrame]:
+    """All other rows, and the ``share`` of rows (rounded up) with the greatest ``key``."""
+    ranked = global_rank(with_quantile_bucket(df, key), [key], F.col("_qbucket"), rank_col="_place")
+    newest = F.col("_place") >= F.col("_n") - share_of(F.col("_n"), share)
+    return ranked.where(~newest).select(df.columns), ranked.where(newest).select(df.columns)
+
+
 def epoch_schedule(
     split: DataFrame,
     epochs: int = 10,

@@ -131,6 +131,31 @@ def read_articles(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(*LINE_COLUMNS, "fields.id", "fields.title", "fields.maintext")
 
 
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of every file below ``path``: line_id, file_name, line_no, line.
+
+    A file may also be a folder of part files, as Spark writes it; its name is
+    then the folder's, without a leading ``file_name=``.  Lines end at line
+    feeds only.  ``line_id`` is unique; ``line_no`` gives the order in a file."""
+    raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path).select(
+        F.col("value").alias("line"),
+        F.url_decode("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("line_id"),
+    )
+    name = F.regexp_extract("_path", r"([^/]+?)(/part-\d+[^/]*)?$", 1)
+    named = raw.withColumn("file_name", F.regexp_replace(name, "^file_name=", ""))
+    written = F.struct(part_number(F.col("_path")).alias("part"), "_path", "_block")
+    ranked = global_rank(named, ["line_id"], written, ["file_name"], rank_col="_place", broadcast_offsets=False)
+    return ranked.select("line_id", "file_name", (F.col("_place") + 1).cast("long").alias("line_no"), "line")
+
+
+def write_text_files(df: DataFrame, path: str, order: str, line: str = "line", name: str = "file_name") -> None:
+    """Write text lines in ``order``, one folder of part files per ``name``, replacing what was at ``path``."""
+    laid_out = df.repartitionByRange(work_partitions(df.sparkSession), name, order).sortWithinPartitions(name, order)
+    laid_out.select(F.col(name).alias("file_name"), line).write.mode("overwrite").partitionBy("file_name").text(path)
+
+
 def write_jsonl(
     df: DataFrame,
     path: str,
@@ -139,11 +164,13 @@ def write_jsonl(
     ascii_only: bool = False,
     columns: tuple[str, ...] = ("title", "id"),
     partitions: int | None = None,
+    replace_all: bool = False,
 ) -> None:
     """Write ``columns`` as JSON Lines in ``order``, replacing earlier output.
 
     With ``partition_col`` each value gets its own directory and only the
-    directories written are replaced (dynamic partition overwrite).  Rows
+    directories written are replaced (dynamic partition overwrite), or with
+    ``replace_all`` everything at ``path``.  Rows
     are range-partitioned on (partition_col, order), so one large group is
     spread over several ordered part files instead of one task.  Nulls are
     written as JSON null; ``ascii_only`` escapes non-ASCII as ``\\uXXXX``.
@@ -158,7 +185,7 @@ def write_jsonl(
         .option("writeNonAsciiCharacterAsCodePoint", "true" if ascii_only else "false")
     )
     if partition_col:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
+        writer = writer.option("partitionOverwriteMode", "static" if replace_all else "dynamic").partitionBy(partition_col)
     writer.json(path)
 
 
