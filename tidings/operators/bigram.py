@@ -4,9 +4,8 @@ Fitting is one pass: every title becomes ``<s> tokens </s>``, adjacent
 pairs are exploded and counted with a partial+final aggregate, so a hot
 pair (``<s>`` followed by a common first word) is combined map-side.
 Probabilities, ranks and temperatures come from totals of each context and
-bucketed ranks.  Top-k and nucleus tables sum up inside a context in a window;
-the start of titles has one successor for each distinct first word, so that
-window grows with the vocabulary of first words.
+bucketed ranks, so the start of titles, which has one successor for each
+distinct first word, is never sorted in one task.
 """
 
 from __future__ import annotations
@@ -60,10 +59,16 @@ def next_token_distribution(model: DataFrame, keep_counts: bool = False) -> Data
 
 def top_k_successors(dist: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most probable successors per context, renormalised."""
-    kept = dist.where(F.col("rank") <= k)
-    return kept.select(
-        "prev", "token", "rank", (F.col("prob") / F.sum("prob").over(Window.partitionBy("prev"))).alias("prob_k")
-    )
+    return _renormalised(dist.where(F.col("rank") <= k), ["rank"], "prob_k")
+
+
+def _renormalised(kept: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """``prob`` divided by its sum per context, as ``name``.
+
+    Sums come from an aggregate, combined map-side, so a context with very many
+    successors is no single task."""
+    totals = kept.groupBy("prev").agg(F.sum("prob").alias("_total"))
+    return kept.join(totals, "prev").select("prev", "token", *columns, (F.col("prob") / F.col("_total")).alias(name))
 
 
 def nucleus_successors(dist: DataFrame, p: float = 0.9) -> DataFrame:
@@ -73,18 +78,20 @@ def nucleus_successors(dist: DataFrame, p: float = 0.9) -> DataFrame:
     ``dist`` carries counts (``n``, ``n_prev``) the mass is summed exactly
     in integers and divided once, so the cut at ``p`` does not depend on
     the order of floating-point additions.
+
+    Tokens of a context with the same count form a level.  The mass before a
+    token is that of the higher levels, plus the ranks between it and the start
+    of its own level times the level's count.  So only levels are summed in
+    order: even the start of titles, which any word may follow, has few.
     """
-    before = Window.partitionBy("prev").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
-    if "n" in dist.columns and "n_prev" in dist.columns:
-        mass = F.coalesce(F.sum("n").over(before), F.lit(0)) / F.col("n_prev")
-    else:
-        mass = F.coalesce(F.sum("prob").over(before), F.lit(0.0))
-    with_cum = dist.withColumn("cum_before", mass)
-    kept = with_cum.where(F.col("cum_before") <= p)
-    return kept.select(
-        "prev", "token", "rank", "cum_before",
-        (F.col("prob") / F.sum("prob").over(Window.partitionBy("prev"))).alias("prob_p"),
-    )
+    exact = "n" in dist.columns and "n_prev" in dist.columns
+    weight = "n" if exact else "prob"
+    levels = dist.groupBy("prev", weight).agg(F.min("rank").alias("_first"), F.sum(weight).alias("_mass"))
+    higher = Window.partitionBy("prev").orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
+    levels = levels.select("prev", weight, "_first", F.coalesce(F.sum("_mass").over(higher), F.lit(0)).alias("_higher"))
+    before = F.col("_higher") + (F.col("rank") - F.col("_first")) * F.col(weight)
+    placed = dist.join(levels, ["prev", weight]).withColumn("cum_before", before / F.col("n_prev") if exact else before)
+    return _renormalised(placed.where(F.col("cum_before") <= p), ["rank", "cum_before"], "prob_p")
 
 
 def temperature_successors(dist: DataFrame, t: float = 0.7) -> DataFrame:

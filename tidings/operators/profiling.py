@@ -88,9 +88,10 @@ def exact_duplicate_bodies(corpus: DataFrame) -> DataFrame:
     the lines).  Two different bodies share a digest with a probability
     below 1e-50 at 10^12 lines, far below any hardware error rate.  A body
     copied a third of the corpus over is one key: its counts are combined
-    map-side, but its lines, a digest and two ids each, meet in one task of
-    the join.
+    map-side, and the groups are stored before the join, so that adaptive
+    execution can split the key's lines over many tasks.
     """
+    ensure_checkpoint_dir(corpus.sparkSession)
     rows = corpus.where(~is_blank("maintext")).select(
         "line_id", "id", F.unhex(F.sha2(strip("maintext"), 256)).alias("_digest"))
     groups = rows.groupBy("_digest").agg(
@@ -98,7 +99,7 @@ def exact_duplicate_bodies(corpus: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"),
         F.countDistinct("id").alias("n_ids"),
     ).where(F.col("n_lines") >= 2)
-    return rows.join(groups, "_digest").select("line_id", "id", "group_id", "n_lines", "n_ids")
+    return rows.join(groups.checkpoint(), "_digest").select("line_id", "id", "group_id", "n_lines", "n_ids")
 
 
 def approx_distinct_tokens(corpus: DataFrame, by: str = "source_domain", rsd: float = 0.01) -> DataFrame:
@@ -186,14 +187,14 @@ def _shingle_hashes(body: str, shingle: int, seed: int) -> np.ndarray:
     return np.unique(z)
 
 
-def _minhash(body: str, shingle: int, bands: int, rows: int, seed: int) -> tuple[list[int], list[int]]:
-    """Band keys of a body's MinHash signature, and its distinct shingle hashes."""
+def _minhash(body: str, shingle: int, bands: int, rows: int, seed: int) -> tuple[list[int], list[int], list[int]]:
+    """Band keys of a body's MinHash signature, the signature in short, and the body's distinct shingle hashes."""
     x = _shingle_hashes(body, shingle, seed)
     salt, mult = _permutations(seed, bands * rows)
     with np.errstate(over="ignore"):
         sig = ((x[None, :] ^ salt[:, None]) * mult[:, None]).min(axis=1)
     keys = [xxhash.xxh64_intdigest(sig[b * rows : (b + 1) * rows].tobytes(), b) - (1 << 63) for b in range(bands)]
-    return keys, x.view(np.int64).tolist()
+    return keys, (sig >> np.uint64(33)).astype(np.int32).tolist(), x.view(np.int64).tolist()
 
 
 def near_duplicate_articles(
@@ -214,10 +215,12 @@ def near_duplicate_articles(
 
     One Arrow UDF per distinct body computes its distinct shingle hashes and
     a MinHash signature (``bands x rows_per_band`` hashes, numpy), cut into
-    band keys.  Bodies sharing a band key become candidates, and candidates
-    are verified by the exact Jaccard of their shingle-hash sets (built-in
-    array functions), so every returned pair has ``J >= threshold``.  With 10
-    bands of 4 a pair at J = 0.9 is missed with probability about 2e-5.
+    band keys.  Bodies sharing a band key become candidates.  Most pages that
+    only share a template are told apart by their short signatures, whose equal
+    entries estimate J; the others are verified by the exact Jaccard of their
+    shingle-hash sets (built-in array functions), so every returned pair has
+    ``J >= threshold``.  With 10 bands of 4 a pair at J = 0.9 is missed with
+    probability about 2e-5.
 
     Pairs are then expanded to member ids by joins: across representatives
     through the verified pairs, and within one representative (identical
@@ -226,10 +229,10 @@ def near_duplicate_articles(
     execution splits a skewed key over many tasks instead of one.
     """
 
-    @F.pandas_udf("struct<bands: array<bigint>, sh: array<bigint>>")
+    @F.pandas_udf("struct<bands: array<bigint>, sig: array<int>, sh: array<bigint>>")
     def signature(bodies: pd.Series) -> pd.DataFrame:
         out = [_minhash(b, shingle, bands, rows_per_band, seed) for b in bodies]
-        return pd.DataFrame({"bands": [o[0] for o in out], "sh": [o[1] for o in out]})
+        return pd.DataFrame({"bands": [o[0] for o in out], "sig": [o[1] for o in out], "sh": [o[2] for o in out]})
 
     body = strip("maintext")
     docs = current.where(F.length(body) >= shingle).select("id", body.alias("_b"))
@@ -239,15 +242,19 @@ def near_duplicate_articles(
 
     signed = reps.repartition(work_partitions(current.sparkSession), "rep").select(
         "rep", signature("_b").alias("_sig"))
-    signed = signed.select("rep", F.col("_sig.bands").alias("_bands"), F.col("_sig.sh").alias("_sh"))
+    signed = signed.select("rep", F.col("_sig.bands").alias("_bands"), F.col("_sig.sig").alias("_short"), F.col("_sig.sh").alias("_sh"))
     # Four branches below read the signatures; a reliable checkpoint in the
     # shared folder runs the UDF once and survives lost executors.
     ensure_checkpoint_dir(current.sparkSession)
     signed = signed.checkpoint()
-    banded = signed.select("rep", F.explode(F.array_distinct("_bands")).alias("_band"))
-    a = banded.select("_band", F.col("rep").alias("rep_a"))
-    b = banded.select("_band", F.col("rep").alias("rep_b"))
-    cands = a.join(b, "_band").where(F.col("rep_a") < F.col("rep_b")).select("rep_a", "rep_b").distinct()
+    banded = signed.select("rep", "_short", F.explode(F.array_distinct("_bands")).alias("_band"))
+    a = banded.select("_band", F.col("rep").alias("rep_a"), F.col("_short").alias("_x"))
+    b = banded.select("_band", F.col("rep").alias("rep_b"), F.col("_short").alias("_y"))
+    # Three standard deviations of the estimate below the threshold.
+    hashes = bands * rows_per_band
+    least = hashes * threshold - 3 * (hashes * threshold * (1 - threshold)) ** 0.5
+    equal = F.aggregate(F.zip_with("_x", "_y", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, e: n + e)
+    cands = a.join(b, "_band").where((F.col("rep_a") < F.col("rep_b")) & (equal >= least)).select("rep_a", "rep_b").distinct()
     sh = signed.select("rep", "_sh")
     verified = (
         cands.join(sh.select(F.col("rep").alias("rep_a"), F.col("_sh").alias("_sa")), "rep_a")

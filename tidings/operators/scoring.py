@@ -9,8 +9,10 @@ row and every corpus figure a partial+final ``groupBy`` aggregate.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -289,23 +291,40 @@ def bootstrap_rouge_interval(
 
     Poisson bootstrap: in replicate ``b`` each pair carries weight
     ``k ~ Poisson(1)`` drawn from a hash of (seed, b, run, id), so the
-    replicates need no per-run sample, survive retries unchanged and add
-    up with partial aggregation.  The interval is the percentile interval
-    of the replicate means.
+    replicates need no per-run sample and survive retries unchanged.  Every
+    task adds up its own pairs for all replicates at once and hands on one row
+    per run and replicate.  The interval is the percentile interval of the
+    replicate means.
     """
-    u = (F.abs(F.xxhash64(F.lit(seed), F.col("_b"), F.col("run_id"), F.col("id"))) % F.lit(1 << 30)) / F.lit(float(1 << 30))
-    weight = sum((u > F.lit(t)).cast("int") for t in _POISSON1_CDF)
-    reps = scored.select("run_id", "id", metric).withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))))
-    reps = reps.withColumn("_w", weight)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str, np.ndarray] = {}
+        steps = np.arange(1, resamples + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        for batch in batches:
+            runs = batch["run_id"].dictionary_encode()
+            codes, values = runs.indices.to_numpy(), batch["x"].to_numpy()
+            for start in range(0, len(codes), 4096):
+                part = slice(start, start + 4096)
+                z = batch["draw"].to_numpy()[part].view(np.uint64)[:, None] + steps
+                z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+                z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+                weight = np.searchsorted(_POISSON1_CDF, (z >> np.uint64(11)) / 2.0**53)
+                for code in np.unique(codes[part]):
+                    own = codes[part] == code
+                    x, w = values[part][own], weight[own]
+                    found = np.stack([w.sum(0), x @ w, np.full(resamples, len(x)), np.full(resamples, x.sum())])
+                    name = runs.dictionary[int(code)].as_py()
+                    sums[name] = sums.get(name, 0) + found
+        for name, found in sums.items():
+            yield pa.RecordBatch.from_pydict(
+                {"run_id": [name] * resamples, "_b": np.arange(resamples), "_w": found[0], "_wx": found[1], "_n": found[2].astype(np.int64), "_x": found[3]})
+
+    draws = scored.select("run_id", F.xxhash64(F.lit(seed), "run_id", "id").alias("draw"), F.col(metric).alias("x"))
+    parts = draws.mapInArrow(add_up, "run_id string, _b long, _w double, _wx double, _n long, _x double")
     # A replicate that drew no pair (possible for a run with few pairs) has
-    # no mean; try_divide leaves it null and the percentile skips it.  Every
-    # replicate group also holds every pair once, so the plain count and mean
-    # come from the same pass and the scored pairs are read only once.
-    per_rep = reps.groupBy("run_id", "_b").agg(
-        F.try_divide(F.sum(F.col("_w") * F.col(metric)), F.sum("_w")).alias("_m"),
-        F.count(F.lit(1)).alias("_n"),
-        F.avg(metric).alias("_mean"),
-    )
+    # no mean; try_divide leaves it null and the percentile skips it.
+    per_rep = parts.groupBy("run_id", "_b").agg(
+        F.try_divide(F.sum("_wx"), F.sum("_w")).alias("_m"), F.sum("_n").alias("_n"), (F.sum("_x") / F.sum("_n")).alias("_mean"))
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
     per_run = per_rep.groupBy("run_id").agg(
         F.max("_n").alias("n_pairs"),
