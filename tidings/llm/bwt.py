@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm.inputs import narrow, read
-from tidings.llm.paths import Chunk, Windows, anchor_table, covered, edges, id_type, listed, named_texts, paths, repeated_anchors, scan, text_name
+from tidings.llm.paths import Chunk, Windows, anchor_table, covered, edges, id_type, listed, named_texts, paths, repeated_anchors, scan, text_names
 from tidings.session import work_partitions
 
 # The longer the anchor, the fewer texts share one by chance or by a short common line.
@@ -196,9 +196,9 @@ def remove_repeats(df: DataFrame, kind: Windows = STRING, least_words: int = 0)
 
 def _with_spans(df: DataFrame, kind: Windows) -> DataFrame:
     """Every row of ``df`` as a struct ``row``, beside its repeated ``spans``."""
-    spans = repeated_spans(named_texts(df), kind)
-    name = text_name(F.col("row.doc_id"), F.col("row.text"))
-    return df.select(F.struct(*df.columns).alias("row")).join(spans, name == F.col("doc_id"), "left").select("row", "spans")
+    name = text_names(df)
+    spans = repeated_spans(named_texts(df, name), kind)
+    return df.select(F.struct(*df.columns).alias("row")).join(spans, name("row.") == F.col("doc_id"), "left").select("row", "spans")
 
 
 def deduplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

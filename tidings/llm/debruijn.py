@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm.inputs import narrow, read
-from tidings.llm.paths import Windows, anchor_table, branches, covered, edges, named_texts, paths, repeated_anchors, text_name
+from tidings.llm.paths import Windows, anchor_table, branches, covered, edges, named_texts, paths, repeated_anchors, text_names
 
 PASSAGE = Windows(length=20, gram=6)
 
@@ -52,7 +52,8 @@ def remove_repeats(df: DataFrame, kind: Windows = PASSAGE) -> DataFrame:
     stays whole and is compared with nothing.  Where different texts share an
     id, either may count as the earlier one; equal ones count as one text.
     """
-    spans = repeated_spans(named_texts(df), kind).withColumnRenamed("doc_id", "name")
+    name = text_names(df)
+    spans = repeated_spans(named_texts(df, name), kind).withColumnRenamed("doc_id", "name")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,7 +72,7 @@ def remove_repeats(df: DataFrame, kind: Windows = PASSAGE) -> DataFrame:
                 ["doc_id", "n_words", "n_removed", "kept"],
             )
 
-    rows = df.select("doc_id", "text").join(spans, text_name(F.col("doc_id"), F.col("text")) == F.col("name"), "left").select("doc_id", "text", "spans")
+    rows = df.select("doc_id", "text").join(spans, name("") == F.col("name"), "left").select("doc_id", "text", "spans")
     return rows.mapInArrow(run, "doc_id long, n_words long, n_removed long, kept string")
 
 

@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm.components import connected_components
+from tidings.llm.components import summarise_links
 from tidings.llm.inputs import narrow, read
+from tidings.operators.graph import connected_components
 
 THRESHOLD = 0.93
 RECALL = 0.995
@@ -105,20 +106,7 @@ def compare(group: pa.Table, threshold: float) -> pa.Table:
             for v in range(codes.shape[1]):
                 a, b = codes[left, u][:, None], codes[right, v][None, :]
                 linked &= ~((a == b) & (a < bucket))
-    links = np.zeros(len(ids), np.int64)
-    links[left] += linked @ copies[right]
-    if first != second:
-        links[right] += linked.T @ copies[left]
-    root = ids.copy()
-    while linked.any():
-        before = root.copy()
-        far = np.iinfo(np.int64).max
-        root[left] = np.minimum(root[left], np.where(linked, root[right][None, :], far).min(1))
-        root[right] = np.minimum(root[right], np.where(linked, root[left][:, None], far).min(0))
-        if (root == before).all():
-            break
-    some = links > 0
-    return pa.table({"id": ids[some], "root": root[some], "links": links[some]})
+    return summarise_links(linked, left, right, ids, copies)
 
 
 def link_vectors(df: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:

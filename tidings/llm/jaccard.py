@@ -21,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm.components import connected_components, summarise_links
+from tidings.llm.components import summarise_links
 from tidings.llm.inputs import narrow, read
 from tidings.llm.words import Hasher, Texts, in_chunks, mixed, windows
 from tidings.session import ensure_checkpoint_dir
+from tidings.operators.graph import connected_components
 
 WORDS = 5
 THRESHOLD = 0.8

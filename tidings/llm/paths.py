@@ -108,14 +108,20 @@ def id_type(df: DataFrame) -> str:
     return df.schema["doc_id"].dataType.simpleString()
 
 
-def named_texts(df: DataFrame) -> DataFrame:
-    """``(doc_id, text)`` for the search: ids also hold the text's hash, so texts that share an id stay apart."""
-    return df.where("doc_id is not null").select(text_name(df["doc_id"], df["text"]).alias("doc_id"), "text")
+def text_names(df: DataFrame) -> Callable[[str], Column]:
+    """What tells each text of ``df(doc_id, text)`` from all others, given the prefix of both columns.
 
+    That is its id, or its id and hash where any id repeats.  Ids mostly don't,
+    and a row is shuffled for many a window, so names are kept short."""
+    repeats = df.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").head(1)
+    if repeats:
+        return lambda prefix: F.struct(F.col(f"{prefix}doc_id").alias("id"), F.xxhash64(f"{prefix}text").alias("text"))
+    return lambda prefix: F.col(f"{prefix}doc_id")
 
-def text_name(doc_id: Column, text: Column) -> Column:
-    """What tells a text from all others: its id and its hash."""
-    return F.struct(doc_id.alias("id"), F.xxhash64(text).alias("text"))
+
+def named_texts(df: DataFrame, name: Callable[[str], Column]) -> DataFrame:
+    """``(doc_id, text)`` of all rows with an id, each under its own name."""
+    return df.where("doc_id is not null").select(name("").alias("doc_id"), "text")
 
 
 def anchor_table(anchors: DataFrame) -> np.ndarray:
