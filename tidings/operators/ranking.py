@@ -19,7 +19,7 @@ gives the same order under any partitioning, file layout or retry.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -122,8 +122,10 @@ def train_test_split(
 
 
 def share_of(n: Column, share: float) -> Column:
-    """``share * n``, rounded up.  Computed in decimals: as doubles, 0.1 * 70 is more than 7."""
-    return F.ceil(n * F.lit(Decimal(str(share))))
+    """``share * n``, rounded up.  Computed in whole numbers: as doubles, 0.1 * 70 is more than 7."""
+    part = Fraction(str(share))
+    scaled = n * part.numerator + (part.denominator - 1)
+    return ((scaled - scaled % part.denominator) / part.denominator).cast("long")
 
 
 def split_newest(df: DataFrame, key: str, share: float = 0.1) -> tuple[DataFrame, DataFrame]:
