@@ -1,10 +1,19 @@
 import duckdb
 
 from tidings.operators import vocab as vb
+from tidings.operators.generate import DecodeConfig
 from tidings.plans import features
+from tidings.plans.corpus import training_pairs
+from tidings.plans.inference import causal_titles, seq2seq_titles
 from tidings.sources import tables as tb
 
 
+ODD_TEXTS = [(1, "a", None, None), (2, "a", "", ""), (3, "b", " \n\t", "?"), (4, "b", "abcab abc", "ab"), (5, "b", "abcab abc", "cab"),
+             (6, "c", "台，ab cab " * 3000, "x"), (7, "c", "TL;DR: c", "台")]
+PIECES = [(0, "<pad>", True), (1, "</s>", True), (2, "<unk>", True), (3, "<s>", True), (4, "ab", False), (5, "abc", False), (6, "c", False),
+          (7, "台", False), (8, "b c", False), (9, "ab", False), (10, "TL;DR:", False), (11, "", False), (12, None, False)]
+
+
 def brute_encode(text, pieces):
     out, i = [], 0
     while i < len(text):
@@ -66,3 +75,37 @@ def test_encoding_stops_at_the_limit():
     whole = vb._encode_text(text, pieces, lengths, 2)
     assert whole == [5, 6, 4, 6, 2, 5]
     assert all(vb._encode_text(text, pieces, lengths, 2, k) == whole[:k] for k in range(8))
+
+
+def test_joined_vocabulary_gives_the_same_ids_and_texts(spark):
+    texts = spark.createDataFrame(ODD_TEXTS, "line_id int, source_domain string, maintext string, title string")
+    table = spark.createDataFrame(PIECES, "token_id int, piece string, is_special boolean")
+    small, large = vb.Vocabulary.from_table(table), vb.Vocabulary.from_table(table, max_pieces=10)
+    assert isinstance(large, vb.StoredVocabulary) and not isinstance(small, vb.StoredVocabulary)
+    pieces = {p: i for i, p, special in PIECES if p and not special}
+    for limit in (None, 1, 4, 50):
+        got = {r.line_id: r.ids for r in large.with_ids(texts, texts.maintext, "ids", limit).collect()}
+        assert got == {i: None if t is None else brute_encode(t, pieces)[:limit] for i, _, t, _ in ODD_TEXTS}
+    ids = small.with_ids(texts, texts.maintext, "ids").select("line_id", "ids")
+    ids = ids.union(spark.createDataFrame([(8, [9, 4, 0, -100, 6, 6, 99]), (9, [])], ids.schema))
+    assert sorted(large.with_text(ids, ids.ids, "text").collect()) == sorted(small.with_text(ids, ids.ids, "text").collect())
+    assert large.with_ids(texts.limit(0), texts.maintext, "ids").count() == 0
+
+
+def test_joined_vocabulary_gives_the_same_features_and_titles(spark, tiny_dir):
+    table = tb.vocab(spark, tiny_dir)
+    small, large = vb.Vocabulary.from_table(table), vb.Vocabulary.from_table(table, max_pieces=10)
+    pairs = training_pairs(tb.articles(spark, tiny_dir))
+    requests = pairs.select("line_id", "title", "maintext").withColumn("id", pairs.line_id.cast("string"))
+    greedy = DecodeConfig("greedy", max_new_tokens=8)
+    jobs = [lambda v: vb.encode_titles(pairs, v), lambda v: vb.seq2seq_features(pairs, v), lambda v: vb.causal_features(pairs, v),
+            lambda v: vb.unknown_token_rate(pairs, v), lambda v: seq2seq_titles(requests, v, greedy), lambda v: causal_titles(requests, v, "<s>", greedy)]
+    for job in jobs:
+        want = sorted(job(small).collect(), key=str)
+        assert want and sorted(job(large).collect(), key=str) == want
+
+
+def test_without_pieces_everything_is_unknown(spark):
+    none = vb.StoredVocabulary(spark.createDataFrame([], "token_id int, piece string, is_special boolean"))
+    texts = spark.createDataFrame([("a b",), (None,)], "text string")
+    assert {r.ids and tuple(r.ids) for r in none.with_ids(texts, texts.text, "ids", 5).collect()} == {(2, 2), None}
