@@ -1,5 +1,6 @@
 """Models learned from text: known values, held-out accuracy, odd rows.  All texts are made up."""
 
+import itertools
 import math
 import random
 
@@ -80,6 +81,33 @@ def test_clauses_count_by_what_surrounds_an_insult():
     assert clean < 0.5 < rude
 
 
+def expected_kind(symbols):
+    attack = next((i for i, s in enumerate(symbols) if s in ("insult", "threat")), None)
+    opening = next((s for s in symbols[:attack] if s in ("suspect", "negation", "report")), None)
+    if attack is None:
+        return "suspect" if opening == "suspect" else None
+    if opening in ("negation", "report"):
+        return {"negation": "negated", "report": "reported"}[opening]
+    return ("aimed " if "target" in symbols else "") + ("threat" if "threat" in symbols else "insult")
+
+
+def test_kind_of_every_short_clause():
+    grammar = toxicity.Grammar()
+    for length in range(6):
+        for symbols in itertools.product(("suspect", "insult", "threat", "target", "negation", "report", "other"), repeat=length):
+            kind = grammar.clause_kind(list(symbols))
+            assert (kind if kind in toxicity.KINDS else None) == expected_kind(symbols), symbols
+
+
+def test_odd_tables_are_scored(spark):
+    grammar = toxicity.Grammar()
+    rows = [(1, None), (2, ""), (3, "you idiot. " * 50_000), (3, "a fine day"), (None, "you idiot")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id or 0, sum(r.clauses)) for r in toxicity.clause_counts(df, grammar, "doc_id").collect())
+    assert got == [(0, 1), (1, 0), (2, 0), (3, 0), (3, 50_000)]
+    assert toxicity.clause_counts(df.limit(0), grammar, "doc_id").count() == 0 and toxicity.keep_clean(df.limit(0), grammar).count() == 0
+
+
 def test_new_insults_are_learned_from_labels(spark):
     rng = random.Random(3)
     plain = ["".join(rng.choices("abdegilnorst", k=6)) for _ in range(400)]

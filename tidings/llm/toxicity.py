@@ -81,10 +81,9 @@ def machine() -> dict[tuple[str, str], str]:
     report before the attack changes its kind, a target may stand anywhere."""
     step = {("start", "negation"): "denied", ("start", "report"): "quoted", ("start", "target"): "someone",
             ("someone", "negation"): "denied", ("someone", "report"): "quoted"}
-    for state in ("start", "someone"):
-        step[state, "suspect"] = "suspect"
+    step |= {("start", "suspect"): "suspect", ("someone", "suspect"): "aimed suspect", ("suspect", "target"): "aimed suspect"}
     for attack in ("insult", "threat"):
-        step["suspect", attack] = attack
+        step |= {("suspect", attack): attack, ("aimed suspect", attack): f"aimed {attack}"}
         step |= {("start", attack): attack, ("someone", attack): f"aimed {attack}", ("denied", attack): "negated",
                  ("quoted", attack): "reported", (attack, "target"): f"aimed {attack}"}
     return step | {("insult", "threat"): "threat", ("aimed insult", "threat"): "aimed threat"}
@@ -115,7 +114,8 @@ class Grammar:
         state = "start"
         for symbol in symbols:
             state = self.step.get((state, symbol), state)
-        return state
+        # A target tells nothing about a word that is no attack by itself.
+        return "suspect" if state == "aimed suspect" else state
 
     def count(self, text: str | None) -> list[int]:
         """How many clauses of each kind the text has."""
