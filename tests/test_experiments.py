@@ -33,6 +33,19 @@ def test_held_out_titles_do_not_influence_the_backtest(spark, tiny_dir, scratch)
     assert report.n_pairs == len(newest) and abs(report.rouge_l_f - sum(r.rouge_l_f for r in got.values()) / len(got)) < 1e-12
 
 
+def test_saved_epochs_are_scored_on_the_newest_articles(spark, tiny_dir):
+    got = experiments.epoch_backtest(spark, tiny_dir, epochs=2).orderBy("epoch").collect()
+    assert [r.epoch for r in got] == [1, 2] and sorted(r.epoch_rank for r in got) == [1, 2]
+    assert max(got, key=lambda r: (round(r.avg_rouge_f, 9), -r.epoch)).epoch_rank == 1
+    # The first epoch's model is the one that a single pass over the older articles gives.
+    once = experiments.newest_articles_backtest(spark, tiny_dir).collect()
+    for name in ("rouge_1_f", "rouge_2_f", "rouge_l_f"):
+        assert math.isclose(got[0][name], 100 * sum(r[name] for r in once) / len(once), abs_tol=1e-9)
+    out = f"{job_dir(spark, 'epoch_backtest', tiny_dir)}/titles"
+    first, second = ({r.line_id: r.prediction for r in spark.read.parquet(f"{out}/epoch={e}").collect()} for e in (1, 2))
+    assert first.keys() == second.keys() == {r.line_id for r in once}
+
+
 def test_every_input_file_gets_a_submission(spark, tiny_dir, scratch):
     lines = tb.inference_lines(spark, tiny_dir)
     lines = lines.withColumn("file_name", F.when(F.col("line_id") % 3 == 0, "b c.jsonl").otherwise(F.col("file_name")))
