@@ -1,10 +1,14 @@
 import collections
+import pathlib
+import random
+import string
 
 import duckdb
 import regex
 
 from tidings.operators import profiling
 from tidings.plans import corpus
+from tidings.session import ensure_checkpoint_dir
 
 PATTERN = regex.compile(r"\p{Han}|[[\p{L}\p{N}]--\p{Han}]+", regex.V1)
 
@@ -96,6 +100,19 @@ def test_near_duplicates_are_real(spark, small_dir):
                     assert (x, y) in found
 
 
+def test_near_duplicates_store_texts_not_shingles(spark):
+    # Made-up articles of random letters, each with a copy that lacks its last 200.
+    draw = random.Random(3)
+    bodies = ["".join(draw.choices(string.ascii_letters, k=10_000)) for _ in range(40)]
+    rows = [(f"{i}{kind}", body[:end]) for i, body in enumerate(bodies) for kind, end in (("a", None), ("b", -200))]
+    root = pathlib.Path(ensure_checkpoint_dir(spark))
+    before = set(root.rglob("part-*"))
+    got = profiling.near_duplicate_articles(spark.createDataFrame(rows, "id string, maintext string"))
+    stored = sum(f.stat().st_size for f in set(root.rglob("part-*")) - before)
+    assert {(r.id_a, r.id_b) for r in got.collect()} == {(f"{i}a", f"{i}b") for i in range(40)}
+    assert 0 < stored < 2 * sum(len(body) for _, body in rows)
+
+
 def test_quality_report_matches_python(spark, small_dir):
     rows = duckdb.sql(f"select line_id, id, source_domain from '{small_dir}/news_articles.parquet' order by line_id").fetchall()
     seen, repeats = set(), collections.Counter()

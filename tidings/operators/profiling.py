@@ -187,14 +187,21 @@ def _shingle_hashes(body: str, shingle: int, seed: int) -> np.ndarray:
     return np.unique(z)
 
 
-def _minhash(body: str, shingle: int, bands: int, rows: int, seed: int) -> tuple[list[int], list[int], list[int]]:
-    """Band keys of a body's MinHash signature, the signature in short, and the body's distinct shingle hashes."""
+def _minhash(body: str, shingle: int, bands: int, rows: int, seed: int) -> tuple[list[int], list[int]]:
+    """Band keys of a body's MinHash signature, and the signature in short."""
     x = _shingle_hashes(body, shingle, seed)
     salt, mult = _permutations(seed, bands * rows)
     with np.errstate(over="ignore"):
         sig = ((x[None, :] ^ salt[:, None]) * mult[:, None]).min(axis=1)
     keys = [xxhash.xxh64_intdigest(sig[b * rows : (b + 1) * rows].tobytes(), b) - (1 << 63) for b in range(bands)]
-    return keys, (sig >> np.uint64(33)).astype(np.int32).tolist(), x.view(np.int64).tolist()
+    return keys, (sig >> np.uint64(33)).astype(np.int32).tolist()
+
+
+def _jaccard(a: str, b: str, shingle: int, seed: int) -> float:
+    """Jaccard similarity of two bodies' shingle sets."""
+    x, y = _shingle_hashes(a, shingle, seed), _shingle_hashes(b, shingle, seed)
+    shared = len(np.intersect1d(x, y, assume_unique=True))
+    return shared / (len(x) + len(y) - shared)
 
 
 def near_duplicate_articles(
@@ -207,18 +214,19 @@ def near_duplicate_articles(
 ) -> DataFrame:
     """Pairs of current articles whose bodies nearly match (Jaccard of 5-character shingles).
 
-    Identical bodies are collapsed first: a 192-bit fingerprint (xxhash64 and
-    MD5) keys a map-side-combined aggregate that keeps one representative
-    (the smallest id) and one copy of the body, so a body copied a million
-    times ships one row per partition and is signed once.  Members stay rows
-    ``(id, rep)``; no group is ever gathered into an array.
+    One Arrow UDF per body computes a MinHash signature (``bands x
+    rows_per_band`` hashes, numpy), cut into band keys.  Bodies and signatures
+    are stored once; shingles are several times larger than their text and are
+    never stored or shuffled.  Identical bodies are then collapsed: a 192-bit
+    fingerprint (xxhash64 and MD5) keys a map-side-combined aggregate that keeps
+    one representative (the smallest id), so a body copied a million times ships
+    one short row per partition.  Members stay rows ``(id, rep)``; no group is
+    ever gathered into an array.
 
-    One Arrow UDF per distinct body computes its distinct shingle hashes and
-    a MinHash signature (``bands x rows_per_band`` hashes, numpy), cut into
-    band keys.  Bodies sharing a band key become candidates.  Most pages that
+    Representatives sharing a band key become candidates.  Most pages that
     only share a template are told apart by their short signatures, whose equal
-    entries estimate J; the others are verified by the exact Jaccard of their
-    shingle-hash sets (built-in array functions), so every returned pair has
+    entries estimate J; the others fetch their two bodies and are verified by the
+    exact Jaccard of their shingle-hash sets, so every returned pair has
     ``J >= threshold``.  With 10 bands of 4 a pair at J = 0.9 is missed with
     probability about 2e-5.
 
@@ -229,25 +237,27 @@ def near_duplicate_articles(
     execution splits a skewed key over many tasks instead of one.
     """
 
-    @F.pandas_udf("struct<bands: array<bigint>, sig: array<int>, sh: array<bigint>>")
+    @F.pandas_udf("struct<bands: array<bigint>, sig: array<int>>")
     def signature(bodies: pd.Series) -> pd.DataFrame:
         out = [_minhash(b, shingle, bands, rows_per_band, seed) for b in bodies]
-        return pd.DataFrame({"bands": [o[0] for o in out], "sig": [o[1] for o in out], "sh": [o[2] for o in out]})
+        return pd.DataFrame({"bands": [o[0] for o in out], "sig": [o[1] for o in out]})
+
+    @F.pandas_udf("double")
+    def jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series([_jaccard(a, b, shingle, seed) for a, b in zip(left, right)], dtype="float64")
 
     body = strip("maintext")
     docs = current.where(F.length(body) >= shingle).select("id", body.alias("_b"))
-    docs = docs.withColumn("_fp", F.struct(F.xxhash64("_b").alias("h"), F.md5("_b").alias("m")))
-    reps = docs.groupBy("_fp").agg(F.min("id").alias("rep"), F.any_value("_b").alias("_b"))
-    members = docs.select("id", "_fp").join(reps.select("_fp", "rep"), "_fp").select("id", "rep")
-
-    signed = reps.repartition(work_partitions(current.sparkSession), "rep").select(
-        "rep", signature("_b").alias("_sig"))
-    signed = signed.select("rep", F.col("_sig.bands").alias("_bands"), F.col("_sig.sig").alias("_short"), F.col("_sig.sh").alias("_sh"))
-    # Four branches below read the signatures; a reliable checkpoint in the
+    signed = docs.repartition(work_partitions(current.sparkSession), "id").select(
+        "id", "_b", F.struct(F.xxhash64("_b").alias("h"), F.unhex(F.md5("_b")).alias("m")).alias("_fp"), signature("_b").alias("_sig"))
+    # Several branches below read the signatures; a reliable checkpoint in the
     # shared folder runs the UDF once and survives lost executors.
     ensure_checkpoint_dir(current.sparkSession)
     signed = signed.checkpoint()
-    banded = signed.select("rep", "_short", F.explode(F.array_distinct("_bands")).alias("_band"))
+    # Identical bodies have identical signatures.
+    reps = signed.groupBy("_fp").agg(F.min("id").alias("rep"), F.any_value("_sig").alias("_sig"))
+    members = signed.select("id", "_fp").join(reps.select("_fp", "rep"), "_fp").select("id", "rep")
+    banded = reps.select("rep", F.col("_sig.sig").alias("_short"), F.explode(F.array_distinct("_sig.bands")).alias("_band"))
     a = banded.select("_band", F.col("rep").alias("rep_a"), F.col("_short").alias("_x"))
     b = banded.select("_band", F.col("rep").alias("rep_b"), F.col("_short").alias("_y"))
     # Three standard deviations of the estimate below the threshold.
@@ -255,15 +265,13 @@ def near_duplicate_articles(
     least = hashes * threshold - 3 * (hashes * threshold * (1 - threshold)) ** 0.5
     equal = F.aggregate(F.zip_with("_x", "_y", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, e: n + e)
     cands = a.join(b, "_band").where((F.col("rep_a") < F.col("rep_b")) & (equal >= least)).select("rep_a", "rep_b").distinct()
-    sh = signed.select("rep", "_sh")
     verified = (
-        cands.join(sh.select(F.col("rep").alias("rep_a"), F.col("_sh").alias("_sa")), "rep_a")
-        .join(sh.select(F.col("rep").alias("rep_b"), F.col("_sh").alias("_sb")), "rep_b")
-        .select(
-            "rep_a", "rep_b",
-            (F.size(F.array_intersect("_sa", "_sb")) / F.size(F.array_union("_sa", "_sb"))).alias("approx_j"),
-        )
+        cands.join(signed.select(F.col("id").alias("rep_a"), F.col("_b").alias("_ba")), "rep_a")
+        .join(signed.select(F.col("id").alias("rep_b"), F.col("_b").alias("_bb")), "rep_b")
+        .select("rep_a", "rep_b", jaccard("_ba", "_bb").alias("approx_j"))
         .where(F.col("approx_j") >= threshold)
+        # An id that is listed twice has two bodies above.
+        .distinct()
     )
     # Each id has one representative and each representative pair is listed
     # once, so every id pair below occurs once: no final de-duplication.
