@@ -3,8 +3,10 @@
 import itertools
 import math
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tidings.llm import ctw, language, toxicity
@@ -60,6 +62,20 @@ def test_text_scores_match_their_definition(spark):
         assert got[i].score < 0 and got[i].bits_per_byte > 0
 
 
+def test_looking_up_texts_needs_memory_for_a_part_of_them():
+    # 16 MB of text in one batch; eight bytes for each letter would take 128 MB.
+    letters = random.Random(6).choices("abcdefgh ", k=8000)
+    texts = ["".join(letters[i : i + 4000]) for i in range(4000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(4000)), "learn": [True] * 4000, "text": texts})
+    head = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    del texts
+    tracemalloc.start()
+    assert sum(len(part) for part in ctw.look_up(iter([batch]), head, 0)) == 4000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(1)
     parts = {"xx": ["tion", "the", "ing"], "yy": ["ción", "que", "los"]}

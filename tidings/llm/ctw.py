@@ -49,7 +49,7 @@ def count_words(df: DataFrame) -> DataFrame:
         hasher = Hasher()
         for batch in batches:
             learn = batch["learn"].to_numpy(zero_copy_only=False)
-            for start, texts in in_chunks(batch["text"].to_pylist(), 8 << 20):
+            for start, texts in in_chunks((t.as_py() for t in batch["text"]), 4 << 20):
                 t = Texts([x.lower() for x in texts], hasher)
                 used = np.repeat(learn[start : start + len(texts)], np.diff(t.first))
                 _, first, word = np.unique(t.hashes, return_index=True, return_inverse=True)
@@ -89,14 +89,15 @@ def count_grams(df: DataFrame) -> DataFrame:
         held = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             learn = batch["learn"].to_numpy(zero_copy_only=False)
-            for start, texts in in_chunks(batch["text"].to_pylist(), 4 << 20):
+            for start, texts in in_chunks((t.as_py() for t in batch["text"]), 2 << 20):
+                found = [held]
                 for used in (True, False):
                     part = [t for t, x in zip(texts, learn[start:], strict=False) if x == used]
                     if part:
                         grams = np.sort(grams_of(part))
                         first = np.flatnonzero(np.diff(grams, prepend=-1))
-                        n = np.diff(first, append=len(grams)) * int(used)
-                        held = summed(np.concatenate([held[0], grams[first]]), np.concatenate([held[1], n]))
+                        found.append((grams[first], np.diff(first, append=len(grams)) * int(used)))
+                held = summed(*map(np.concatenate, zip(*found, strict=True)))
                 if len(held[0]) > HELD_GRAMS:
                     yield pa.RecordBatch.from_arrays([*map(pa.array, held)], ["gram", "n"])
                     held = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -239,6 +240,47 @@ def most_frequent(grams: DataFrame, most: int) -> Column:
     return F.lit(False) if limit is None else (F.col("n") > 0) & (size >= limit)
 
 
+def look_up(batches: Iterator[pa.RecordBatch], head: tuple[np.ndarray, ...], end_n: int) -> Iterator[pa.RecordBatch]:
+    """What frequent words and grams add to each text of ``batches(doc_id, learn, text)``, and its other words and grams.
+
+    ``head`` has the hashes of frequent words, in order, with their counts, then
+    the frequent grams, in order, with their scores."""
+    hasher, (names, n, known_grams, score) = Hasher(), head
+    for batch in batches:
+        for start, texts in in_chunks((t.as_py() for t in batch["text"]), 1 << 19):
+            t = Texts([x.lower() for x in texts], hasher)
+            at, hit = find(names, t.hashes)
+            owner = np.repeat(np.arange(len(texts)), np.diff(t.first))
+            miss = np.flatnonzero(~hit)
+            rare = [t.buffer[a:b] for a, b in zip(t.starts[miss].tolist(), t.ends[miss].tolist(), strict=True)]
+            sizes = np.array([len(x) + 1 for x in texts])
+            found, place = np.unique(grams_of(texts), return_inverse=True)
+            gram_at, gram_hit = find(known_grams, found)
+            scores = np.zeros(len(found))
+            scores[gram_hit] = score[gram_at[gram_hit]]
+            gram_miss = np.flatnonzero(~gram_hit[place])
+            rare_grams = (found[place[gram_miss]] | GRAM_KEY).astype(">i8").tobytes()
+            keys = pa.concat_arrays(
+                [pa.array(rare, pa.binary()), pa.FixedSizeBinaryArray.from_buffers(pa.binary(8), len(gram_miss), [None, pa.py_buffer(rare_grams)]).cast(pa.binary())]
+            )
+            owners = np.concatenate([owner[miss], np.repeat(np.arange(len(texts)), sizes)[gram_miss]])
+            by_owner = np.argsort(owners, kind="stable")
+            offsets = np.searchsorted(owners[by_owner], np.arange(len(texts) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch["doc_id"].slice(start, len(texts)),
+                    batch["learn"].slice(start, len(texts)),
+                    pa.array(np.diff(t.first) + 1),
+                    pa.array(np.bincount(owner[hit], minlength=len(texts)) + int(end_n > 0)),
+                    pa.array(np.bincount(owner[hit], np.log10(n[at[hit]] + 1.0), len(texts)) + np.log10(end_n + 1)),
+                    pa.array(np.add.reduceat(scores[place], np.cumsum(sizes) - sizes)),
+                    pa.array(sizes.astype(float)),
+                    pa.ListArray.from_arrays(pa.array(offsets), keys.take(pa.array(by_owner))),
+                ],
+                ["doc_id", "learn", "n_tokens", "n_known", "base", "score", "bytes", "rare"],
+            )
+
+
 def score_texts(df: DataFrame) -> DataFrame:
     """Scores of ``df(doc_id, text, learn)`` under models of the texts with ``learn``.
 
@@ -268,44 +310,9 @@ def score_texts(df: DataFrame) -> DataFrame:
         (hashes.hashes[order], known["n"].to_numpy(np.int64), table["gram"].to_numpy()[by_gram], table["score"].to_numpy()[by_gram])
     )
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, (names, n, known_grams, score) = Hasher(), head.value
-        for batch in batches:
-            for start, texts in in_chunks(batch["text"].to_pylist(), 2 << 20):
-                t = Texts([x.lower() for x in texts], hasher)
-                at, hit = find(names, t.hashes)
-                owner = np.repeat(np.arange(len(texts)), np.diff(t.first))
-                miss = np.flatnonzero(~hit)
-                rare = [t.buffer[a:b] for a, b in zip(t.starts[miss].tolist(), t.ends[miss].tolist(), strict=True)]
-                sizes = np.array([len(x) + 1 for x in texts])
-                found, place = np.unique(grams_of(texts), return_inverse=True)
-                gram_at, gram_hit = find(known_grams, found)
-                scores = np.zeros(len(found))
-                scores[gram_hit] = score[gram_at[gram_hit]]
-                gram_miss = np.flatnonzero(~gram_hit[place])
-                rare_grams = (found[place[gram_miss]] | GRAM_KEY).astype(">i8").tobytes()
-                keys = pa.concat_arrays(
-                    [pa.array(rare, pa.binary()), pa.FixedSizeBinaryArray.from_buffers(pa.binary(8), len(gram_miss), [None, pa.py_buffer(rare_grams)]).cast(pa.binary())]
-                )
-                owners = np.concatenate([owner[miss], np.repeat(np.arange(len(texts)), sizes)[gram_miss]])
-                by_owner = np.argsort(owners, kind="stable")
-                offsets = np.searchsorted(owners[by_owner], np.arange(len(texts) + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch["doc_id"].slice(start, len(texts)),
-                        batch["learn"].slice(start, len(texts)),
-                        pa.array(np.diff(t.first) + 1),
-                        pa.array(np.bincount(owner[hit], minlength=len(texts)) + int(end_n > 0)),
-                        pa.array(np.bincount(owner[hit], np.log10(n[at[hit]] + 1.0), len(texts)) + np.log10(end_n + 1)),
-                        pa.array(np.add.reduceat(scores[place], np.cumsum(sizes) - sizes)),
-                        pa.array(sizes.astype(float)),
-                        pa.ListArray.from_arrays(pa.array(offsets), keys.take(pa.array(by_owner))),
-                    ],
-                    ["doc_id", "learn", "n_tokens", "n_known", "base", "score", "bytes", "rare"],
-                )
-
     looked_up = df.select("doc_id", "learn", "text").mapInArrow(
-        look_up, "doc_id long, learn boolean, n_tokens long, n_known long, base double, score double, bytes double, rare array<binary>"
+        lambda batches: look_up(batches, head.value, end_n),
+        "doc_id long, learn boolean, n_tokens long, n_known long, base double, score double, bytes double, rare array<binary>",
     )
     # The first row of a text carries its sums, the others only a rare word or gram each.
     first = F.coalesce(F.col("at"), F.lit(0)) == 0
