@@ -105,7 +105,8 @@ def test_near_duplicates_store_texts_not_shingles(spark):
     draw = random.Random(3)
     bodies = ["".join(draw.choices(string.ascii_letters, k=10_000)) for _ in range(40)]
     rows = [(f"{i}{kind}", body[:end]) for i, body in enumerate(bodies) for kind, end in (("a", None), ("b", -200))]
-    root = pathlib.Path(ensure_checkpoint_dir(spark))
+    ensure_checkpoint_dir(spark)
+    root = pathlib.Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
     before = set(root.rglob("part-*"))
     got = profiling.near_duplicate_articles(spark.createDataFrame(rows, "id string, maintext string"))
     stored = sum(f.stat().st_size for f in set(root.rglob("part-*")) - before)
