@@ -38,6 +38,22 @@ def test_covered_tokens_equal_brute_force(spark):
     assert passages.shared_windows(texts.limit(0), F.col("site"), length, 4).count() == 0
 
 
+def test_windows_of_repeated_and_missing_line_numbers(spark):
+    shared = " ".join(f"t{k}" for k in range(12))
+    rows = [(1, "s", shared), (1, "s", f"x {shared}"), (1, "s", "y " * 20), (None, None, shared), (None, "t", "z " * 11), (2, "s", None), (3, "t", "")]
+    got = passages.shared_windows(spark.createDataFrame(rows, "line_id long, site string, maintext string"), F.col("site"), 12, 4)
+    assert sorted(map(tuple, got.collect()), key=str) == [(1, 0, 1), (1, 1, 1), (None, 0, 1)]
+
+
+def test_windows_are_hashed_after_common_anchors_are_known(spark, monkeypatch):
+    texts = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d f")], "line_id long, maintext string")
+    plans, store = [], type(texts).checkpoint
+    monkeypatch.setattr(type(texts), "checkpoint", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or store(df))
+    assert passages.shared_windows(texts, F.col("line_id"), 4, 2).count() == 2
+    plan = next(p for p in plans if "LeftSemi" in p)
+    assert 0 <= plan.find("MapInArrow") < plan.find("LeftSemi") and plan.count("MapInArrow") == 1
+
+
 def test_groups_join_ids_copies_and_passages(spark):
     long = " ".join(f"t{k}" for k in range(60))
     rows = [(1, "a", "one"), (2, "a", "two"), (3, None, "Two!"), (4, "b", f"x {long}"), (5, "c", f"{long} y"), (6, None, long[:150]), (7, None, ""), (8, None, "?")]

repeated_passage_report: hash windows only of texts with a common anchor

Symptom: the search for shared passages shuffled about nine times the size of its input.
Evidence: over 0.04 GB of articles it wrote 382 MB of shuffle, 339 MB of it two hashes for every window of 50 words, most of which the next join dropped.
Fix: anchors alone are now compared first; the common ones join their texts, and only there are windows hashed. The second pass over the texts no longer hashes every window.
Effect: at 1 GB of input CPU 1313 -> 1035 s, shuffle 4.62 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 46 -> 38 s, peak JVM execution memory of a task 178 -> 201 MB; at 6 GB of input CPU 7522 -> 4666 s, shuffle 26.84 -> 10.04 GB, spill 0.00 -> 0.00 GB, read 7.01 -> 7.01 GB, longest task 111 -> 66 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1504 -> 1032 s, shuffle 4.62 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 58 -> 36 s, peak JVM execution memory of a task 178 -> 201 MB.

@@ -4,7 +4,7 @@ A passage is a window of ``length`` consecutive tokens.  Comparing every window
 of a corpus would shuffle a row per token, so windows are found by their anchor
 first, the short gram inside with the smallest hash.  Equal windows have equal
 anchors, and neighbouring windows mostly share theirs; only windows whose anchor
-occurs in more than one place are compared one by one.
+occurs in more than one place are hashed and compared one by one.
 """
 
 from __future__ import annotations
@@ -34,17 +34,12 @@ def windowed_hashes(tokens: np.ndarray, length: int, seed: int) -> np.ndarray:
     return found * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def runs_of_windows(tokens: np.ndarray, length: int, gram: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """``(anchor, start, keys, other keys)`` for each run of neighbouring windows with one anchor."""
-    if len(tokens) < length:
-        return
+def runs_of_windows(tokens: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """Anchor and number of windows of each run of neighbouring windows with one anchor."""
     grams = windowed_hashes(tokens, gram, 1)
     place = np.lib.stride_tricks.sliding_window_view(grams, length - gram + 1).argmin(1) + np.arange(len(tokens) - length + 1)
     first = np.flatnonzero(np.diff(place, prepend=-1))
-    keys = [windowed_hashes(tokens, length, seed).view(np.int64) for seed in (2, 3)]
-    anchors = grams.view(np.int64)[place[first]]
-    for anchor, start, end in zip(anchors.tolist(), first.tolist(), [*first[1:].tolist(), len(place)], strict=True):
-        yield anchor, start, keys[0][start:end], keys[1][start:end]
+    return grams.view(np.int64)[place[first]], np.diff(first, append=len(place))
 
 
 def shared_windows(texts: DataFrame, owner: Column, length: int = PASSAGE_TOKENS, gram: int = ANCHOR_TOKENS) -> DataFrame:
@@ -54,30 +49,38 @@ def shared_windows(texts: DataFrame, owner: Column, length: int = PASSAGE_TOKENS
     ``first_line``, the smallest line with the same window.  ``owner`` may be
     null, which counts as an owner of its own."""
     ensure_checkpoint_dir(texts.sparkSession)
-    hashed = spread_for_cpu(texts).select(
-        "line_id", F.struct(owner.alias("owner")).alias("owner"), F.transform(word_tokens("maintext"), lambda t: F.xxhash64(t)).alias("tokens")
-    )
+    kind = texts.select(owner).schema[0].dataType.simpleString()
+    texts = texts.select("line_id", F.struct(owner.alias("owner")).alias("owner"), "maintext")
+    tokens = F.transform(word_tokens("maintext"), lambda t: F.xxhash64(t)).alias("tokens")
+
+    def long_texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        for row, found in enumerate(batch["tokens"]):
+            if found.is_valid and len(found) >= length:
+                yield row, found.values.to_numpy().view(np.uint64)
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                tokens = batch["tokens"][row]
-                if not tokens.is_valid or len(tokens) < length:
-                    continue
-                found = list(zip(*runs_of_windows(tokens.values.to_numpy().view(np.uint64), length, gram), strict=True))
-                same = pa.array(np.full(len(found[0]), row))
-                yield pa.RecordBatch.from_arrays(
-                    [batch["line_id"].take(same), batch["owner"].take(same), pa.array(found[0]), pa.array(found[1]), *(pa.array(list(k), pa.list_(pa.int64())) for k in found[2:])],
-                    ["line_id", "owner", "anchor", "start", "keys", "others"],
-                )
+            for row, hashes in long_texts(batch):
+                anchors = np.unique(runs_of_windows(hashes, length, gram)[0])
+                same = pa.array(np.full(len(anchors), row))
+                yield pa.RecordBatch.from_arrays([batch["line_id"].take(same), batch["owner"].take(same), pa.array(anchors)], ["line_id", "owner", "anchor"])
 
-    kind = texts.select(owner).schema[0].dataType.simpleString()
-    runs = hashed.mapInArrow(find, f"line_id long, owner struct<owner:{kind}>, anchor long, start long, keys array<long>, others array<long>")
+    def find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, hashes in long_texts(batch):
+                anchors, windows = runs_of_windows(hashes, length, gram)
+                at = np.flatnonzero(np.repeat(np.isin(anchors, batch["anchors"][row].values.to_numpy()), windows))
+                same = pa.array(np.full(len(at), row))
+                keys = [pa.array(windowed_hashes(hashes, length, seed).view(np.int64)[at]) for seed in (2, 3)]
+                yield pa.RecordBatch.from_arrays([batch["line_id"].take(same), batch["owner"].take(same), *keys, pa.array(at)], ["line_id", "owner", "key", "other", "at"])
+
+    places = spread_for_cpu(texts).select("line_id", "owner", tokens).mapInArrow(find_anchors, f"line_id long, owner struct<owner:{kind}>, anchor long").checkpoint()
     several = F.min("owner") != F.max("owner")
-    anchors = runs.select("anchor", "owner").groupBy("anchor").agg(several.alias("several")).where("several").select("anchor").checkpoint()
-    near = runs.join(anchors, "anchor", "left_semi").select(
-        "line_id", "owner", F.explode(F.transform("keys", lambda k, i: F.struct(k.alias("key"), F.get("others", i).alias("other"), (F.col("start") + i).alias("at")))).alias("w")
-    ).select("line_id", "owner", "w.*").checkpoint()
+    anchors = places.groupBy("anchor").agg(several.alias("several")).where("several").select("anchor").checkpoint()
+    # Anchors are far fewer than windows, so they go to the texts and windows are hashed there.  A text has fewer anchors than tokens.
+    found = places.join(anchors, "anchor", "left_semi").groupBy(F.col("line_id").alias("line")).agg(F.collect_set("anchor").alias("anchors"))
+    near = texts.join(found, F.col("line_id").eqNullSafe(F.col("line"))).select("line_id", "owner", "anchors", tokens).mapInArrow(
+        find_windows, f"line_id long, owner struct<owner:{kind}>, key long, other long, at long").checkpoint()
     # Stored before the join, so that a very common passage can be split over many tasks.
     common = near.groupBy("key", "other").agg(several.alias("several"), F.min("line_id").alias("first_line")).where("several").drop("several").checkpoint()
     return near.join(common, ["key", "other"]).select("line_id", "at", "first_line")
