@@ -169,3 +169,17 @@ def test_score_report_json_restates_the_means(spark, small_dir):
             assert list(rep[f"rouge-{n}"]) == ["p", "r", "f"]
             for s in ("p", "r", "f"):
                 assert rep[f"rouge-{n}"][s] == pytest.approx(getattr(means[run], f"rouge_{n}_{s}"))
+
+
+def test_quality_curve_scores_only_its_own_runs(spark, monkeypatch):
+    corpus = spark.createDataFrame([(1, "a", "x y z"), (2, "b", "p q"), (3, None, "n"), (4, "c", None)], "line_id long, id string, title string")
+    titles = [("five", "a", "x y"), ("five", "a", "x z"), ("five", "b", None), ("late", "a", "x y z"), ("late", None, "q"), ("one", "a", "x"), (None, "a", "x"), ("lost", "b", "p")]
+    preds = spark.createDataFrame([(k, *t) for k, t in enumerate(titles)], "pred_id long, run_id string, id string, title string")
+    beam = [("five", 1, 5), ("five", 1, 5), ("late", 2, 5), ("one", 2, 1), (None, 3, 5), ("idle", 4, 5)]
+    runs = spark.createDataFrame([(r, "seq2seq", "beam", n, e) for r, e, n in beam], "run_id string, family string, strategy string, num_beams int, checkpoint_epoch int")
+    for name, table in (("articles", corpus), ("predictions", preds), ("decode_runs", runs)):
+        monkeypatch.setattr(tb, name, lambda spark, data_dir, table=table: table)
+    got = evaluation.checkpoint_quality_curve(spark, "")
+    want = scoring.checkpoint_quality_curve(scoring.rouge_summary_scaled(corpus, preds), runs)
+    assert sorted(got.collect()) == sorted(want.collect()) and [r.checkpoint_epoch for r in got.collect()] == [1, 2]
+    assert "LeftSemi" in got._jdf.queryExecution().optimizedPlan().toString()

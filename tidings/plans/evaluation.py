@@ -119,8 +119,11 @@ def best_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkpoint_quality_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled ROUGE of 5-beam checkpoints over epochs."""
-    summary = scoring.rouge_summary_scaled(*_inputs(spark, data_dir))
-    return scoring.checkpoint_quality_curve(summary, tb.decode_runs(spark, data_dir))
+    corpus, preds = _inputs(spark, data_dir)
+    runs = tb.decode_runs(spark, data_dir)
+    # Titles of other runs are left out before they are shuffled and scored.
+    summary = scoring.rouge_summary_scaled(corpus, preds.join(scoring.five_beam_runs(runs), "run_id", "left_semi"))
+    return scoring.checkpoint_quality_curve(summary, runs)
 
 
 def prediction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
